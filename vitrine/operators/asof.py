@@ -1,0 +1,33 @@
+"""As-of lookups along a total order, with windows of bounded size.
+
+Used to replay requests one at a time: each request needs the value set by
+the latest earlier "setter" request on the same key. A plain window
+partitioned by key would put a hot key in one task; here the order is cut
+into blocks, so every window holds either at most ``block`` rows of one
+(key, block) pair, or one row per block of one key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def last_before(rows: DataFrame, keys: list[str], order: str, value: str, out: str, block: int = 1 << 16) -> DataFrame:
+    """Attach ``out``: the last non-NULL ``value`` of an earlier row (by ``order``) with the same keys.
+
+    ``value`` is NULL on rows that set nothing. ``order`` holds unique integers.
+    """
+    blocked = rows.withColumn("_blk", F.floor(F.col(order) / F.lit(block)).cast("bigint"))
+    # Last value set inside each (key, block): a partial aggregation.
+    per_block = blocked.groupBy(*keys, "_blk").agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_blk_last")
+    )
+    # Carry the last value of earlier blocks: one row per (key, block) in each window.
+    w_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*keys, "_blk", F.last("_blk_last", ignorenulls=True).over(w_blocks).alias("_carry"))
+    # Inside a block: at most ``block`` rows per window.
+    w_rows = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = blocked.withColumn("_inner", F.last(F.col(value), ignorenulls=True).over(w_rows))
+    joined = inner.join(carry, [*keys, "_blk"], "left")
+    return joined.withColumn(out, F.coalesce("_inner", "_carry")).drop("_blk", "_inner", "_carry")
