@@ -544,3 +544,11 @@ def validate_account_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 def lookup_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     return accounts_plan.lookup_accounts(requests, accounts)
 
+
+
+def initial_load(spark: SparkSession, base_dir: str, catalogue_root: str | None = None) -> DataFrame:
+    """Load each catalogue that is missing or empty under ``catalogue_root`` (default: a fresh folder)."""
+    from vitrine.plans.initial_load import initial_load as load
+
+    root = catalogue_root or new_run_dir(spark, "catalogues")
+    return load(spark, base_dir, root)
