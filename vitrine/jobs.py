@@ -43,6 +43,7 @@ from vitrine.plans import account_changes as accounts_plan
 from vitrine.plans import assessment_changes as assess_plan
 from vitrine.plans import catalogue_changes as catalogue_plan
 from vitrine.plans.assessment_replay import replay as replay_assessments
+from vitrine.sources.parallel import run_all
 from vitrine.sources.sinks import json_lines, write_and_read, write_parquet
 from vitrine.sources.tables import read_table
 from vitrine.sources.workspace import new_run_dir
@@ -77,10 +78,10 @@ def ingest_books(spark: SparkSession, base_dir: str, source: str | None = None)
 
 def stored_catalogues(spark: SparkSession, base_dir: str, run_dir: str) -> dict[str, DataFrame]:
     """Build the four catalogues from their feeds and store them as the batch's start snapshot."""
-    out = {}
-    for table, df in clean_catalogues(spark, base_dir).items():
-        out[table] = write_and_read(spark, df, os.path.join(run_dir, "start", table))
-    return out
+    plans = clean_catalogues(spark, base_dir)
+    return run_all(
+        {t: (lambda t=t, df=df: write_and_read(spark, df, os.path.join(run_dir, "start", t))) for t, df in plans.items()}
+    )
 
 
 # ---------------------------------------------------------------- catalogue reads
@@ -308,10 +309,9 @@ def run_catalogue_batch(
     run_dir = new_run_dir(spark, job)
     ctx = _catalogue_context(spark, base_dir, run_dir)
     batch = catalogue_plan.apply_batch(read_table(spark, base_dir, "catalogue_changes"), ctx, actions, tables)
-    outcomes = write_and_read(spark, batch.outcomes, os.path.join(run_dir, "outcomes"))
-    for table in tables:
-        write_parquet(batch.snapshots[table], os.path.join(run_dir, "next", table))
-    return outcomes
+    writes = {t: (lambda t=t: write_parquet(batch.snapshots[t], os.path.join(run_dir, "next", t))) for t in tables}
+    writes["outcomes"] = lambda: write_and_read(spark, batch.outcomes, os.path.join(run_dir, "outcomes"))
+    return run_all(writes, max_workers=5)["outcomes"]
 
 
 def _inserts(spark: SparkSession, base_dir: str, table: str) -> DataFrame:

@@ -34,6 +34,7 @@ from vitrine.operators.lookups import country_aliases, language_aliases, normali
 from vitrine.operators.ordinal import number_in_order
 from vitrine.operators.tags import unknown_tags, vocabularies
 from vitrine.operators.validation import PAYLOAD_OF, bad_date, field_errors, prune_patch_fields
+from vitrine.sources.parallel import run_all
 from vitrine.sources.schemas import CATALOGUE_SCHEMAS
 from vitrine.sources.workspace import ensure_checkpoint_dir
 
@@ -366,12 +367,16 @@ def apply_batch(
     """
     ensure_checkpoint_dir(changes.sparkSession)
     reqs = prepare(changes, ctx.accounts).checkpoint()
-    outcomes, snapshots = [], {}
-    for table in tables:
+
+    def plan_table(table: str) -> tuple[list[DataFrame], DataFrame]:
         deletes = plan_deletes(reqs, table, ctx) if "delete" in actions else None
         patch_out, patched = plan_patches(reqs, table, ctx, deletes) if "patch" in actions else (None, None)
         insert_out, inserted = plan_inserts(reqs, table, ctx) if "insert" in actions else (None, None)
         deleted_ids = deletes.where(F.col("status") == "accepted") if deletes is not None else None
-        snapshots[table] = next_snapshot(ctx.catalogues[table], deleted_ids, patched, inserted)
-        outcomes += [o for o in (deletes, patch_out, insert_out) if o is not None]
+        snapshot = next_snapshot(ctx.catalogues[table], deleted_ids, patched, inserted)
+        return [o for o in (deletes, patch_out, insert_out) if o is not None], snapshot
+
+    planned = run_all({t: (lambda t=t: plan_table(t)) for t in tables})
+    outcomes = [o for t in tables for o in planned[t][0]]
+    snapshots = {t: planned[t][1] for t in tables}
     return CatalogueBatch(_union(outcomes).select(*OUTCOME_COLUMNS), snapshots)
