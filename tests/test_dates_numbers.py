@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from vitrine.functions.dates import is_year_or_date, parse_ymd, us_date_by_position
 from vitrine.functions.numbers import inr_to_eur, percent_to_fraction

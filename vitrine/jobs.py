@@ -48,6 +48,31 @@ from vitrine.sources.sinks import json_lines, write_and_read, write_parquet
 from vitrine.sources.tables import read_table
 from vitrine.sources.workspace import new_run_dir
 
+# ---------------------------------------------------------------- catalogue sources
+
+
+def catalogue(spark: SparkSession, base_dir: str, table: str, catalogue_dir: str | None = None) -> DataFrame:
+    """A catalogue: the newest committed version under ``catalogue_dir`` when given (as written by the
+    start-up load or continuous ingest), else a lazy clean of its feed in ``base_dir``.
+
+    Reading a stored version lets filters and column pruning reach the Parquet scan.
+    """
+    if catalogue_dir:
+        from vitrine.plans.initial_load import read_current
+
+        current = read_current(spark, catalogue_dir, table)
+        if current is None:
+            raise FileNotFoundError(f"no committed {table} version under {catalogue_dir}")
+        return current
+    return clean_catalogue(spark, base_dir, table)
+
+
+def catalogues(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> dict[str, DataFrame]:
+    if catalogue_dir:
+        return {t: catalogue(spark, base_dir, t, catalogue_dir) for t in ("games", "songs", "movies", "books")}
+    return clean_catalogues(spark, base_dir)
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -87,64 +112,71 @@ def stored_catalogues(spark: SparkSession, base_dir: str, run_dir: str) -> dict[
 # ---------------------------------------------------------------- catalogue reads
 
 
-def catalogue_union_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def catalogue_union_job(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
     """(category, id, title) of every catalogue row."""
-    return catalogue_union(clean_catalogues(spark, base_dir))
+    return catalogue_union(catalogues(spark, base_dir, catalogue_dir))
 
 
-def browse_catalogue(spark: SparkSession, base_dir: str, table: str = "movies", page: int = 1, size: int = 10) -> DataFrame:
+def browse_catalogue(
+    spark: SparkSession, base_dir: str, table: str = "movies", page: int = 1, size: int = 10,
+    catalogue_dir: str | None = None,
+) -> DataFrame:
     """One unfiltered page of a catalogue by ascending id, with totals."""
-    return search.browse(clean_catalogue(spark, base_dir, table), page, size)
+    return search.browse(catalogue(spark, base_dir, table, catalogue_dir), page, size)
 
 
-def search_movies(spark: SparkSession, base_dir: str, **params) -> DataFrame:
-    return search.search_movies(clean_catalogue(spark, base_dir, "movies"), **params)
+def search_movies(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None, **params) -> DataFrame:
+    return search.search_movies(catalogue(spark, base_dir, "movies", catalogue_dir), **params)
 
 
-def search_games(spark: SparkSession, base_dir: str, **params) -> DataFrame:
-    return search.search_games(clean_catalogue(spark, base_dir, "games"), **params)
+def search_games(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None, **params) -> DataFrame:
+    return search.search_games(catalogue(spark, base_dir, "games", catalogue_dir), **params)
 
 
-def search_songs(spark: SparkSession, base_dir: str, **params) -> DataFrame:
-    return search.search_songs(clean_catalogue(spark, base_dir, "songs"), **params)
+def search_songs(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None, **params) -> DataFrame:
+    return search.search_songs(catalogue(spark, base_dir, "songs", catalogue_dir), **params)
 
 
-def search_books(spark: SparkSession, base_dir: str, **params) -> DataFrame:
-    return search.search_books(clean_catalogue(spark, base_dir, "books"), **params)
+def search_books(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None, **params) -> DataFrame:
+    return search.search_books(catalogue(spark, base_dir, "books", catalogue_dir), **params)
 
 
-def search_all_titles(spark: SparkSession, base_dir: str, text: str = "al") -> DataFrame:
+def search_all_titles(spark: SparkSession, base_dir: str, text: str = "al", catalogue_dir: str | None = None) -> DataFrame:
     """Records of all catalogues whose title contains ``text``, ignoring case."""
-    return search.search_all_titles(catalogue_union(clean_catalogues(spark, base_dir)), text)
+    return search.search_all_titles(catalogue_union(catalogues(spark, base_dir, catalogue_dir)), text)
 
 
-def export_listing_json(spark: SparkSession, base_dir: str, table: str = "movies") -> DataFrame:
+def export_listing_json(
+    spark: SparkSession, base_dir: str, table: str = "movies", catalogue_dir: str | None = None
+) -> DataFrame:
     """Write a catalogue as JSON lines; NULL fields are left out except for movies."""
-    cat = clean_catalogue(spark, base_dir, table)
+    cat = catalogue(spark, base_dir, table, catalogue_dir)
     lines = json_lines(cat, "id", keep_nulls=(table == "movies"))
     out = new_run_dir(spark, f"export_{table}")
     lines.select("json").write.text(os.path.join(out, "json"))
     return write_and_read(spark, lines, os.path.join(out, "index"))
 
 
-def movie_genre_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tag_vocabulary(clean_catalogue(spark, base_dir, "movies"), "genres")
+def movie_genre_vocabulary(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    return tag_vocabulary(catalogue(spark, base_dir, "movies", catalogue_dir), "genres")
 
 
-def book_genre_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tag_vocabulary(clean_catalogue(spark, base_dir, "books"), "genres")
+def book_genre_vocabulary(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    return tag_vocabulary(catalogue(spark, base_dir, "books", catalogue_dir), "genres")
 
 
-def game_choices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return game_choice_values(clean_catalogue(spark, base_dir, "games"))
+def game_choices(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    return game_choice_values(catalogue(spark, base_dir, "games", catalogue_dir))
 
 
-def song_genre_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
-    return genre_hierarchy(clean_catalogue(spark, base_dir, "songs"))
+def song_genre_hierarchy(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    return genre_hierarchy(catalogue(spark, base_dir, "songs", catalogue_dir))
 
 
-def subgenres_of_genre(spark: SparkSession, base_dir: str, genre: str = "pop") -> DataFrame:
-    return subgenres_of(clean_catalogue(spark, base_dir, "songs"), genre)
+def subgenres_of_genre(
+    spark: SparkSession, base_dir: str, genre: str = "pop", catalogue_dir: str | None = None
+) -> DataFrame:
+    return subgenres_of(catalogue(spark, base_dir, "songs", catalogue_dir), genre)
 
 
 def recase_text(spark: SparkSession, base_dir: str, mode: str | None = None) -> DataFrame:
@@ -437,8 +469,10 @@ def validate_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return scoped.select("seq", cat.alias("category"), rate_ok(cat, F.col("official_rate")).alias("ok"))
 
 
-def _assessment_links(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, base_dir, "assessments"), catalogue_union(clean_catalogues(spark, base_dir))
+def _assessment_links(
+    spark: SparkSession, base_dir: str, catalogue_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base_dir, "assessments"), catalogue_union(catalogues(spark, base_dir, catalogue_dir))
 
 
 def resolve_assessment_titles(spark: SparkSession, base_dir: str) -> DataFrame:

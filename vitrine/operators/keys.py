@@ -72,6 +72,18 @@ def stored_keys(catalogue: DataFrame, table: str) -> DataFrame:
     return catalogue.select(*stored_key(table), "id", "created_by")
 
 
+def rows_with_keys(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``big`` whose ``keys`` occur in ``small``.
+
+    The distinct keys of the (usually small) request side are joined to the
+    catalogue as the build side, so the catalogue is scanned once and, when
+    the keys are few, never shuffled: adaptive execution turns the join into
+    a broadcast join after measuring the key side.
+    """
+    wanted = small.select(*keys).where(_all_not_null([F.col(k) for k in keys])).distinct()
+    return big.join(wanted, keys)
+
+
 def find_targets(requests: DataFrame, catalogue: DataFrame, table: str) -> DataFrame:
     """Attach ``target_id`` and ``target_author`` to requests whose key finds a stored row.
 
@@ -79,13 +91,13 @@ def find_targets(requests: DataFrame, catalogue: DataFrame, table: str) -> DataF
     so a request always names one row.
     """
     keyed = requests.select("*", *request_key(table))
-    stored = (
-        stored_keys(catalogue, table)
+    found = (
+        rows_with_keys(stored_keys(catalogue, table), keyed, KEY_COLS)
         .groupBy(*KEY_COLS)
         .agg(F.min(F.struct("id", "created_by")).alias("_t"))
         .select(*KEY_COLS, F.col("_t.id").alias("target_id"), F.col("_t.created_by").alias("target_author"))
     )
-    return keyed.join(stored, KEY_COLS, "left").drop(*KEY_COLS)
+    return keyed.join(found, KEY_COLS, "left").drop(*KEY_COLS)
 
 
 def first_claims(candidates: DataFrame, order: str, keys: list[list[str]], max_rounds: int = 64) -> DataFrame:

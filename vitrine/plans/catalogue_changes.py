@@ -29,7 +29,7 @@ from vitrine.functions.text import canonical_tags, fold, strip
 from vitrine.operators.actors import attach_actor, distinct_requests, is_admin
 from vitrine.operators.catalogue import NATURAL_KEYS
 from vitrine.operators.hierarchy import check_pairs, check_patch_hierarchy, infer_genre
-from vitrine.operators.keys import KEY_COLS, find_targets, first_claims, payload_key, stored_keys
+from vitrine.operators.keys import KEY_COLS, find_targets, first_claims, payload_key, rows_with_keys, stored_keys
 from vitrine.operators.lookups import country_aliases, language_aliases, normalize_codes
 from vitrine.operators.ordinal import number_in_order
 from vitrine.operators.tags import unknown_tags, vocabularies
@@ -147,15 +147,16 @@ def _with_value_checks(df: DataFrame, table: str, ctx: CatalogueContext, mode: s
 
 
 def _stored_key_flags(df: DataFrame, table: str, ctx: CatalogueContext) -> DataFrame:
-    stored = stored_keys(ctx.catalogues[table], table).select(*KEY_COLS).distinct().withColumn("_stored", F.lit(True))
-    return df.join(stored, KEY_COLS, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
+    """Attach ``_stored``: the request's key k0..k2 is held by a stored row."""
+    stored = stored_keys(ctx.catalogues[table], table).select(*KEY_COLS)
+    held = rows_with_keys(stored, df, KEY_COLS).distinct().withColumn("_stored", F.lit(True))
+    return df.join(held, KEY_COLS, "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
 
 
-def _stored_song_ids(ctx: CatalogueContext) -> DataFrame:
-    songs = ctx.catalogues["songs"]
-    return songs.where(F.col("song_id").isNotNull()).select(strip("song_id").alias("_sid")).distinct().withColumn(
-        "_sid_stored", F.lit(True)
-    )
+def _stored_song_ids(ctx: CatalogueContext, requests: DataFrame) -> DataFrame:
+    """(_sid, _sid_stored) for the requests' song ids that a stored song holds."""
+    songs = ctx.catalogues["songs"].where(F.col("song_id").isNotNull()).select(strip("song_id").alias("_sid"))
+    return rows_with_keys(songs, requests, ["_sid"]).distinct().withColumn("_sid_stored", F.lit(True))
 
 
 def _outcome(df: DataFrame, table: str, action: str, reason: Column, target: Column) -> DataFrame:
@@ -187,7 +188,7 @@ def plan_inserts(reqs: DataFrame, table: str, ctx: CatalogueContext) -> tuple[Da
     keys = [KEY_COLS]
     if table == "songs":
         ins = ins.withColumn("_sid", F.when(F.col("song.song_id").isNotNull(), strip("song.song_id")))
-        ins = ins.join(_stored_song_ids(ctx), "_sid", "left")
+        ins = ins.join(_stored_song_ids(ctx, ins), "_sid", "left")
         clash = clash | F.coalesce(F.col("_sid_stored"), F.lit(False))
         keys.append(["_sid"])
     ins = ins.withColumn("_clash", clash).checkpoint()
@@ -247,7 +248,8 @@ def plan_patches(
     pt = prune_patch_fields(pt)
     pt = pt.withColumn("_bad", field_errors(table, F.lit(False)))
     invalid_field = (F.size("_bad") > 0) | bad_date(table)
-    old = cat.select(F.col("id").alias("target_id"), F.struct(*cat.columns).alias("_old"))
+    old = rows_with_keys(cat.withColumnRenamed("id", "target_id"), pt, ["target_id"])
+    old = old.select("target_id", F.struct(F.col("target_id").alias("id"), *[c for c in cat.columns if c != "id"]).alias("_old"))
     pt = pt.join(old, "target_id", "left")
     if table == "songs":
         pt = pt.withColumn("old_genre", F.col("_old.playlist_genre")).withColumn(
@@ -297,7 +299,7 @@ def plan_patches(
     if table == "songs":
         sid_changed = F.col("_new_song_id").isNotNull() & ~F.col("_new_song_id").eqNullSafe(strip("_old.song_id"))
         pt = pt.withColumn("_sid", F.when(sid_changed, F.col("_new_song_id")))
-        pt = pt.join(_stored_song_ids(ctx), "_sid", "left")
+        pt = pt.join(_stored_song_ids(ctx, pt), "_sid", "left")
         clash = clash | F.coalesce(F.col("_sid_stored"), F.lit(False))
         keys.append(["_sid"])
     pt = pt.withColumn("_clash", clash).checkpoint()
