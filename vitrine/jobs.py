@@ -101,9 +101,11 @@ def ingest_books(spark: SparkSession, base_dir: str, source: str | None = None)
     return _ingest(spark, base_dir, "books", source)
 
 
-def stored_catalogues(spark: SparkSession, base_dir: str, run_dir: str) -> dict[str, DataFrame]:
-    """Build the four catalogues from their feeds and store them as the batch's start snapshot."""
-    plans = clean_catalogues(spark, base_dir)
+def stored_catalogues(
+    spark: SparkSession, base_dir: str, run_dir: str, tables: tuple[str, ...] = ("games", "songs", "movies", "books")
+) -> dict[str, DataFrame]:
+    """Build catalogues from their feeds and store them as the batch's start snapshot."""
+    plans = {t: df for t, df in clean_catalogues(spark, base_dir).items() if t in tables}
     return run_all(
         {t: (lambda t=t, df=df: write_and_read(spark, df, os.path.join(run_dir, "start", t))) for t, df in plans.items()}
     )
@@ -325,9 +327,11 @@ def authorize_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- catalogue batches
 
 
-def _catalogue_context(spark: SparkSession, base_dir: str, run_dir: str) -> catalogue_plan.CatalogueContext:
+def _catalogue_context(
+    spark: SparkSession, base_dir: str, run_dir: str, tables: tuple[str, ...]
+) -> catalogue_plan.CatalogueContext:
     return catalogue_plan.CatalogueContext(
-        stored_catalogues(spark, base_dir, run_dir),
+        stored_catalogues(spark, base_dir, run_dir, tables),
         read_table(spark, base_dir, "accounts"),
         read_table(spark, base_dir, "countries"),
         read_table(spark, base_dir, "languages"),
@@ -339,7 +343,7 @@ def run_catalogue_batch(
 ) -> DataFrame:
     """Apply a catalogue change log; write next snapshots and outcomes; return the outcomes."""
     run_dir = new_run_dir(spark, job)
-    ctx = _catalogue_context(spark, base_dir, run_dir)
+    ctx = _catalogue_context(spark, base_dir, run_dir, tables)
     batch = catalogue_plan.apply_batch(read_table(spark, base_dir, "catalogue_changes"), ctx, actions, tables)
     writes = {t: (lambda t=t: write_parquet(batch.snapshots[t], os.path.join(run_dir, "next", t))) for t in tables}
     writes["outcomes"] = lambda: write_and_read(spark, batch.outcomes, os.path.join(run_dir, "outcomes"))
@@ -387,10 +391,13 @@ def apply_catalogue_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _assessment_context(spark: SparkSession, base_dir: str, run_dir: str) -> assess_plan.AssessmentContext:
+    """Stored assessments and accounts, and the records of the four catalogues stored as one union."""
+    union = catalogue_union(clean_catalogues(spark, base_dir))
+    records = write_and_read(spark, union, os.path.join(run_dir, "start", "records"))
     return assess_plan.AssessmentContext(
         read_table(spark, base_dir, "assessments"),
         read_table(spark, base_dir, "accounts"),
-        stored_catalogues(spark, base_dir, run_dir),
+        {"union": records},
     )
 
 
