@@ -52,3 +52,22 @@ def test_streamed_ingest_equals_batch(spark, sf001):
     streamed = read_current(spark, root, "movies")
     batch = clean_movies(feed)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_streamed_request_log_equals_batch_dedupe(spark, sf001):
+    from vitrine.sources.schemas import ASSESSMENT_CHANGES
+    from vitrine.streaming.request_log import ordered_log, read_log, start_log_stream
+
+    run = new_run_dir(spark, "test_request_log")
+    landing, log_dir, ckpt = (os.path.join(run, d) for d in ("landing", "log", "checkpoint"))
+    log = read_table(spark, sf001, "assessment_changes")
+    hi = log.select(F.max("seq")).first()[0]
+    cuts = [0, hi // 4, hi // 2, hi + 1]
+    # Files arrive out of order, and the first file arrives twice.
+    for n, i in enumerate((1, 0, 2, 1)):
+        log.where((F.col("seq") >= cuts[i]) & (F.col("seq") < cuts[i + 1])).write.parquet(os.path.join(landing, f"f{n}-{i}"))
+        start_log_stream(spark, os.path.join(landing, "*"), log_dir, ckpt, ASSESSMENT_CHANGES).awaitTermination()
+    stored = read_log(spark, log_dir, ASSESSMENT_CHANGES)
+    assert stored.count() == stored.select("seq").distinct().count() == log.select("seq").distinct().count()
+    streamed, batch = ordered_log(stored).collect(), ordered_log(log).collect()
+    assert sorted(map(tuple, streamed)) == sorted(map(tuple, batch))

@@ -23,7 +23,6 @@ from vitrine.operators.hierarchy import check_pairs, infer_genre, song_patch_che
 from vitrine.operators.ingest import clean_catalogue, clean_catalogues
 from vitrine.operators.keys import KEY_COLS, find_targets, key_complete, payload_key, stored_keys
 from vitrine.operators.lookups import normalize_countries, normalize_languages
-from vitrine.operators.ordinal import number_in_order, running_max_before
 from vitrine.operators.tags import canonical_payload_tags, check_tags
 from vitrine.operators.validation import (
     PAYLOAD_OF,
@@ -47,6 +46,7 @@ from vitrine.sources.parallel import run_all
 from vitrine.sources.sinks import json_lines, write_and_read, write_parquet
 from vitrine.sources.tables import read_table
 from vitrine.sources.workspace import new_run_dir
+from vitrine.streaming.request_log import ordered_log
 
 # ---------------------------------------------------------------- catalogue sources
 
@@ -454,13 +454,7 @@ def replay_assessment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedupe_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """The assessment change log without retried copies, with positions and late-arrival flags."""
-    log = distinct_requests(read_table(spark, base_dir, "assessment_changes"))
-    ranked = number_in_order(log.select("seq", "received_at", "action"), "seq", "position", 1)
-    flagged = running_max_before(ranked, "seq", "received_at", "_prev_max")
-    return flagged.select(
-        "seq", "received_at", "action", "position",
-        F.coalesce(F.col("received_at") < F.col("_prev_max"), F.lit(False)).alias("late"),
-    )
+    return ordered_log(read_table(spark, base_dir, "assessment_changes"))
 
 
 def validate_domains(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from vitrine.operators.actors import distinct_requests
 from vitrine.operators.keys import first_claims
 from vitrine.operators.ordinal import number_in_order
 from vitrine.operators.validation import account_errors, profile_errors
+from vitrine.sources.parallel import run_all
 from vitrine.sources.schemas import ACCOUNTS
 from vitrine.sources.workspace import ensure_checkpoint_dir
 
@@ -154,8 +155,12 @@ class AccountBatch:
 
 def apply_batch(changes: DataFrame, accounts: DataFrame, batch_time: Column | None = None) -> AccountBatch:
     """Registrations, patches and deletions against the start snapshot; deletions win over patches."""
-    reg_out, new_rows = plan_registrations(changes, accounts, batch_time)
-    pat_out, patched = plan_profile_patches(changes, accounts, batch_time)
+    planned = run_all({
+        "register": lambda: plan_registrations(changes, accounts, batch_time),
+        "patch": lambda: plan_profile_patches(changes, accounts, batch_time),
+    })
+    reg_out, new_rows = planned["register"]
+    pat_out, patched = planned["patch"]
     del_out = plan_deletions(changes, accounts)
     removed = del_out.where(F.col("status") == "accepted").select("id")
     snap = (
