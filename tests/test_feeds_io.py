@@ -71,3 +71,22 @@ def test_streamed_request_log_equals_batch_dedupe(spark, sf001):
     assert stored.count() == stored.select("seq").distinct().count() == log.select("seq").distinct().count()
     streamed, batch = ordered_log(stored).collect(), ordered_log(log).collect()
     assert sorted(map(tuple, streamed)) == sorted(map(tuple, batch))
+
+
+def test_streamed_assessment_changes_equal_replay(spark, sf001):
+    from vitrine.jobs import _assessment_context
+    from vitrine.plans.assessment_replay import replay
+    from vitrine.streaming.assessment_stream import current_table, start_assessment_stream
+
+    run = new_run_dir(spark, "test_assessment_stream")
+    landing, state, ckpt = (os.path.join(run, d) for d in ("landing", "state", "checkpoint"))
+    ctx = _assessment_context(spark, sf001, run)
+    log = read_table(spark, sf001, "assessment_changes")
+    hi = log.select(F.max("seq")).first()[0]
+    cuts = [0, hi // 3, 2 * hi // 3, hi + 1]
+    for n, i in enumerate((2, 0, 1)):
+        log.where((F.col("seq") >= cuts[i]) & (F.col("seq") < cuts[i + 1])).write.parquet(os.path.join(landing, f"f{n}"))
+        start_assessment_stream(spark, os.path.join(landing, "*"), state, ckpt, ctx).awaitTermination()
+    streamed = sorted(map(tuple, current_table(spark, state, ctx).collect()))
+    batch = sorted(map(tuple, replay(log, ctx).table.collect()))
+    assert streamed == batch
