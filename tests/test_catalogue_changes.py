@@ -30,6 +30,7 @@ def movie(**kw):
 
 @pytest.fixture(scope="module")
 def ctx(spark):
+    # Made-up accounts and catalogue rows for the test.
     accounts = make(spark, ACCOUNTS, [
         dict(id=1, username="ann", email="a@x.test", hashed_password="h", role="user", is_active=True),
         dict(id=2, username="bob", email="b@x.test", hashed_password="h", role="user", is_active=None),
