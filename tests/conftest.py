@@ -20,6 +20,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
     if session.conf.get("spark.checkpoint.dir", None) is None:

@@ -35,6 +35,7 @@ def test_catalogue_batch_conserves_requests_and_keys(spark, base):
         new_rows = snap.join(start_ids, "id", "left_anti")
         accepted = out.where((F.col("category") == table) & (F.col("action") == "insert") & (F.col("status") == "accepted"))
         assert new_rows.count() == accepted.count()
+    ctx.retained.release()
 
 
 def test_assessment_batch_keeps_keys_unique(spark, base):
@@ -46,6 +47,7 @@ def test_assessment_batch_keeps_keys_unique(spark, base):
     snap = batch.snapshot.cache()
     assert snap.count() == snap.select("category", "id_number", "created_by").distinct().count()
     assert snap.count() == snap.select("id").distinct().count()
+    ctx.retained.release()
 
 
 def test_pages_tile_the_matches(spark, base):

@@ -43,6 +43,7 @@ from vitrine.plans import assessment_changes as assess_plan
 from vitrine.plans import catalogue_changes as catalogue_plan
 from vitrine.plans.assessment_replay import replay as replay_assessments
 from vitrine.sources.parallel import run_all
+from vitrine.sources.retained import Retained
 from vitrine.sources.sinks import json_lines, write_and_read, write_parquet
 from vitrine.sources.tables import read_table
 from vitrine.sources.workspace import new_run_dir
@@ -347,7 +348,9 @@ def run_catalogue_batch(
     batch = catalogue_plan.apply_batch(read_table(spark, base_dir, "catalogue_changes"), ctx, actions, tables)
     writes = {t: (lambda t=t: write_parquet(batch.snapshots[t], os.path.join(run_dir, "next", t))) for t in tables}
     writes["outcomes"] = lambda: write_and_read(spark, batch.outcomes, os.path.join(run_dir, "outcomes"))
-    return run_all(writes, max_workers=5)["outcomes"]
+    outcomes = run_all(writes, max_workers=5)["outcomes"]
+    ctx.retained.release()
+    return outcomes
 
 
 def _inserts(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -407,6 +410,7 @@ def run_assessment_batch(spark: SparkSession, base_dir: str, job: str, actions:
     batch = assess_plan.apply_batch(read_table(spark, base_dir, "assessment_changes"), ctx, actions)
     outcomes = write_and_read(spark, batch.outcomes, os.path.join(run_dir, "outcomes"))
     write_parquet(batch.snapshot, os.path.join(run_dir, "next", "assessments"))
+    ctx.retained.release()
     return outcomes
 
 
@@ -440,7 +444,9 @@ def change_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq", "action", F.lit("rejected").alias("status"), F.lit("invalid_field").alias("reason"),
         F.lit(None).cast("bigint").alias("id"),
     )
-    return assess_plan.outcome_counts(outcomes.unionByName(other))
+    counts = write_and_read(spark, assess_plan.outcome_counts(outcomes.unionByName(other)), os.path.join(run_dir, "counts"))
+    ctx.retained.release()
+    return counts
 
 
 def replay_assessment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -449,7 +455,9 @@ def replay_assessment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = _assessment_context(spark, base_dir, run_dir)
     result = replay_assessments(read_table(spark, base_dir, "assessment_changes"), ctx)
     write_parquet(result.outcomes, os.path.join(run_dir, "outcomes"))
-    return write_and_read(spark, result.table, os.path.join(run_dir, "next", "assessments"))
+    table = write_and_read(spark, result.table, os.path.join(run_dir, "next", "assessments"))
+    ctx.retained.release()
+    return table
 
 
 def dedupe_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -536,20 +544,22 @@ def _run_accounts(spark: SparkSession, base_dir: str, job: str, which: str) -> D
     run_dir = new_run_dir(spark, job)
     changes = read_table(spark, base_dir, "account_changes")
     accounts = read_table(spark, base_dir, "accounts")
+    retained = Retained()
     if which == "register":
-        out, rows = accounts_plan.plan_registrations(changes, accounts)
+        out, rows = accounts_plan.plan_registrations(changes, accounts, retained=retained)
         snap = accounts.unionByName(rows)
     elif which == "patch":
-        out, rows = accounts_plan.plan_profile_patches(changes, accounts)
+        out, rows = accounts_plan.plan_profile_patches(changes, accounts, retained=retained)
         snap = accounts.join(rows.select("id"), "id", "left_anti").unionByName(rows)
     elif which == "delete":
-        out = accounts_plan.plan_deletions(changes, accounts)
+        out = accounts_plan.plan_deletions(changes, accounts, retained)
         snap = accounts.join(out.where(F.col("status") == "accepted").select("id"), "id", "left_anti")
     else:
-        batch = accounts_plan.apply_batch(changes, accounts)
+        batch = accounts_plan.apply_batch(changes, accounts, retained=retained)
         out, snap = batch.outcomes, batch.snapshot
     outcomes = write_and_read(spark, out, os.path.join(run_dir, "outcomes"))
     write_parquet(snap, os.path.join(run_dir, "next", "accounts"))
+    retained.release()
     return outcomes
 
 

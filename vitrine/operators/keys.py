@@ -100,7 +100,9 @@ def find_targets(requests: DataFrame, catalogue: DataFrame, table: str) -> DataF
     return keyed.join(found, KEY_COLS, "left").drop(*KEY_COLS)
 
 
-def first_claims(candidates: DataFrame, order: str, keys: list[list[str]], max_rounds: int = 64) -> DataFrame:
+def first_claims(
+    candidates: DataFrame, order: str, keys: list[list[str]], max_rounds: int = 64, retained=None
+) -> DataFrame:
     """Decide which candidates claim their keys first; returns the ``order`` values that win.
 
     A candidate wins when no earlier winner shares any of its keys (NULL key
@@ -126,9 +128,7 @@ def first_claims(candidates: DataFrame, order: str, keys: list[list[str]], max_r
         return firsts.select(F.col("_o").alias(order)).unionByName(
             cands.where(F.col(n).isNull()).select(F.col("_o").alias(order))
         )
-    from pyspark import StorageLevel
-
-    undecided = cands.persist(StorageLevel.MEMORY_AND_DISK)
+    undecided = retained.keep(cands) if retained is not None else cands
     winners = None
     for round_no in range(max_rounds):
         round_winners, rest = _claim_round(undecided, key_names)

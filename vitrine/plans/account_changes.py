@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +24,17 @@ from vitrine.operators.keys import first_claims
 from vitrine.operators.ordinal import number_in_order
 from vitrine.operators.validation import account_errors, profile_errors
 from vitrine.sources.parallel import run_all
+from vitrine.sources.retained import Retained
 from vitrine.sources.schemas import ACCOUNTS
 from vitrine.sources.workspace import ensure_checkpoint_dir
 
 OUTCOME_COLUMNS = ["seq", "action", "status", "reason", "id"]
 
 
+def _keep(retained: Retained | None, df: DataFrame) -> DataFrame:
+    return retained.keep(df) if retained is not None else df
+
+
 def _status(reason: Column) -> Column:
     return F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
 
@@ -40,7 +44,7 @@ def _batch_time(reqs: DataFrame, batch_time: Column | None) -> Column:
 
 
 def plan_registrations(
-    changes: DataFrame, accounts: DataFrame, batch_time: Column | None = None
+    changes: DataFrame, accounts: DataFrame, batch_time: Column | None = None, retained: Retained | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Outcomes of registrations and the new accounts (role user, active, ids above the maximum)."""
     ensure_checkpoint_dir(changes.sparkSession)
@@ -63,7 +67,7 @@ def plan_registrations(
         .when(F.col("_email_stored").isNotNull() | F.col("_wseq").isNotNull(), F.lit("duplicate_email"))
         .when(F.col("_win").isNull(), F.lit("duplicate_username"))
     )
-    reg = reg.withColumn("_reason", reason).dropDuplicates(["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+    reg = _keep(retained, reg.withColumn("_reason", reason).dropDuplicates(["seq"]))
     start = F.coalesce(accounts.select(F.max("id")).scalar(), F.lit(-1)) + F.lit(1)
     acc = number_in_order(reg.where(F.col("_reason").isNull()), "seq", "_new_id", start)
     when_ = _batch_time(reg, batch_time).cast("timestamp_ntz")
@@ -81,7 +85,7 @@ def plan_registrations(
 
 
 def plan_profile_patches(
-    changes: DataFrame, accounts: DataFrame, batch_time: Column | None = None
+    changes: DataFrame, accounts: DataFrame, batch_time: Column | None = None, retained: Retained | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Outcomes of profile patches and the patched accounts; NULL fields stay as they are."""
     ensure_checkpoint_dir(changes.sparkSession)
@@ -111,7 +115,7 @@ def plan_profile_patches(
         F.when(F.col("_win").isNull() & F.col("_wseq").isNotNull(), F.lit("duplicate_email")),
         F.when(F.col("_win").isNull(), F.lit("deferred")),
     )
-    p = p.withColumn("_reason", reason).dropDuplicates(["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+    p = _keep(retained, p.withColumn("_reason", reason).dropDuplicates(["seq"]))
     out = p.select(
         "seq", F.lit("patch").alias("action"), _status(F.col("_reason")).alias("status"),
         F.col("_reason").alias("reason"), F.col("actor_id").alias("id"),
@@ -133,7 +137,7 @@ def plan_profile_patches(
     return out, joined.select(*cols)
 
 
-def plan_deletions(changes: DataFrame, accounts: DataFrame) -> DataFrame:
+def plan_deletions(changes: DataFrame, accounts: DataFrame, retained: Retained | None = None) -> DataFrame:
     """Outcomes of account deletions; a second delete of one account finds nothing."""
     d = distinct_requests(changes).where(F.col("action") == "delete")
     owners = accounts.select(F.col("id").alias("actor_id"), F.lit(True).alias("_known"))
@@ -141,10 +145,10 @@ def plan_deletions(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     firsts = d.where(F.col("_known").isNotNull()).groupBy("actor_id").agg(F.min("seq").alias("_first"))
     d = d.join(firsts, "actor_id", "left")
     reason = F.when(F.col("_known").isNull() | (F.col("seq") != F.col("_first")), F.lit("unknown_actor"))
-    return d.select(
+    return _keep(retained, d.select(
         "seq", F.lit("delete").alias("action"), _status(reason).alias("status"), reason.alias("reason"),
         F.when(reason.isNull(), F.col("actor_id")).alias("id"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ))
 
 
 @dataclass
@@ -153,15 +157,17 @@ class AccountBatch:
     snapshot: DataFrame
 
 
-def apply_batch(changes: DataFrame, accounts: DataFrame, batch_time: Column | None = None) -> AccountBatch:
+def apply_batch(
+    changes: DataFrame, accounts: DataFrame, batch_time: Column | None = None, retained: Retained | None = None
+) -> AccountBatch:
     """Registrations, patches and deletions against the start snapshot; deletions win over patches."""
     planned = run_all({
-        "register": lambda: plan_registrations(changes, accounts, batch_time),
-        "patch": lambda: plan_profile_patches(changes, accounts, batch_time),
+        "register": lambda: plan_registrations(changes, accounts, batch_time, retained),
+        "patch": lambda: plan_profile_patches(changes, accounts, batch_time, retained),
     })
     reg_out, new_rows = planned["register"]
     pat_out, patched = planned["patch"]
-    del_out = plan_deletions(changes, accounts)
+    del_out = plan_deletions(changes, accounts, retained)
     removed = del_out.where(F.col("status") == "accepted").select("id")
     snap = (
         accounts.join(patched.select("id"), "id", "left_anti")

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +34,7 @@ from vitrine.operators.ordinal import number_in_order
 from vitrine.operators.tags import unknown_tags, vocabularies
 from vitrine.operators.validation import PAYLOAD_OF, bad_date, field_errors, prune_patch_fields
 from vitrine.sources.parallel import run_all
+from vitrine.sources.retained import Retained
 from vitrine.sources.schemas import CATALOGUE_SCHEMAS
 from vitrine.sources.workspace import ensure_checkpoint_dir
 
@@ -54,6 +54,7 @@ class CatalogueContext:
     countries: DataFrame
     languages: DataFrame
     vocab: dict = field(default=None)
+    retained: Retained = field(default_factory=Retained)
 
     def __post_init__(self):
         if self.vocab is None:
@@ -192,10 +193,10 @@ def plan_inserts(reqs: DataFrame, table: str, ctx: CatalogueContext) -> tuple[Da
         clash = clash | F.coalesce(F.col("_sid_stored"), F.lit(False))
         keys.append(["_sid"])
     ins = ins.withColumn("_clash", clash).checkpoint()
-    winners = first_claims(ins.where(F.col("_pre").isNull() & ~F.col("_clash")), "seq", keys)
+    winners = first_claims(ins.where(F.col("_pre").isNull() & ~F.col("_clash")), "seq", keys, retained=ctx.retained)
     ins = ins.join(winners.withColumn("_win", F.lit(True)), "seq", "left")
     reason = F.coalesce(F.col("_pre"), F.when(F.col("_win").isNull(), F.lit("duplicate_key")))
-    ins = ins.withColumn("_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
+    ins = ctx.retained.keep(ins.withColumn("_reason", reason))
 
     accepted = ins.where(F.col("_reason").isNull())
     values = payload_values(table, "insert")
@@ -227,7 +228,7 @@ def plan_deletes(reqs: DataFrame, table: str, ctx: CatalogueContext) -> DataFram
     d = d.join(firsts, "target_id", "left")
     reason = F.coalesce(F.col("_pre"), F.when(F.col("seq") != F.col("_first"), F.lit("not_found")))
     target = F.when(F.coalesce(reason, F.lit("")) != "not_found", F.col("target_id"))
-    return _outcome(d, table, "delete", reason, target).persist(StorageLevel.MEMORY_AND_DISK)
+    return ctx.retained.keep(_outcome(d, table, "delete", reason, target))
 
 
 def plan_patches(
@@ -304,7 +305,7 @@ def plan_patches(
         keys.append(["_sid"])
     pt = pt.withColumn("_clash", clash).checkpoint()
     cands = pt.where(F.col("_pre").isNull() & ~F.col("_clash"))
-    winners = first_claims(cands, "seq", keys).withColumn("_win", F.lit(True))
+    winners = first_claims(cands, "seq", keys, retained=ctx.retained).withColumn("_win", F.lit(True))
     pt = pt.join(winners, "seq", "left")
     # A losing candidate lost its key to an earlier rename, or its target to an earlier patch.
     won_targets = pt.where(F.col("_win")).select(F.col("target_id").alias("_wt"), F.col("seq").alias("_wseq"))
@@ -316,7 +317,7 @@ def plan_patches(
         F.when(F.col("_win").isNull() & lost_target, F.lit("deferred")),
         F.when(F.col("_win").isNull(), F.lit("duplicate_key")),
     )
-    pt = pt.withColumn("_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
+    pt = ctx.retained.keep(pt.withColumn("_reason", reason))
     outcomes = _outcome(pt, table, "patch", F.col("_reason"), F.col("target_id"))
 
     schema = CATALOGUE_SCHEMAS[table]
