@@ -70,3 +70,15 @@ def test_results_do_not_depend_on_partitioning(spark, base):
     one = clean_movies(feed.repartition(1))
     many = clean_movies(feed.repartition(7, "line_no"))
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_approximate_users_within_five_percent(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    approx = {r.category: r.users for r in jobs.approx_users_per_category(spark, base).collect()}
+    exact = {
+        r.category: r.n
+        for r in read_table(spark, base, "assessments").groupBy("category").agg(F.countDistinct("created_by").alias("n")).collect()
+    }
+    assert set(approx) == set(exact)
+    for c, n in exact.items():
+        assert abs(approx[c] - n) <= 0.05 * n, (c, approx[c], n)
