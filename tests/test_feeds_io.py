@@ -90,3 +90,22 @@ def test_streamed_assessment_changes_equal_replay(spark, sf001):
     streamed = sorted(map(tuple, current_table(spark, state, ctx).collect()))
     batch = sorted(map(tuple, replay(log, ctx).table.collect()))
     assert streamed == batch
+
+
+def test_json_listing_round_trip(spark, sf001):
+    import datetime as dt
+    import json
+
+    from vitrine.operators.ingest import clean_catalogue
+    from vitrine.sources.sinks import json_lines
+
+    for table, keep_nulls in (("movies", True), ("books", False)):
+        cat = clean_catalogue(spark, sf001, table)
+        rows = {r.id: r.asDict() for r in cat.collect()}
+        for r in json_lines(cat, "id", keep_nulls).collect():
+            parsed = json.loads(r.json)
+            want = {k: (v.isoformat() if isinstance(v, dt.date) else v) for k, v in rows[r.id].items()}
+            if not keep_nulls:
+                assert all(v is not None for v in parsed.values())
+                want = {k: v for k, v in want.items() if v is not None}
+            assert parsed == want
