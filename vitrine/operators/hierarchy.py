@@ -35,11 +35,11 @@ def parent_of_subgenre(songs: DataFrame) -> DataFrame:
 def infer_genre(requests: DataFrame, songs: DataFrame, genre: Column, subgenre: Column, out: str = "genre") -> DataFrame:
     """Attach ``out``: the given genre stripped and lower-cased, or, when it is blank and a
     subgenre is given, the parent of that subgenre among stored songs (NULL if none)."""
-    parents = parent_of_subgenre(songs)
+    parents = parent_of_subgenre(songs).select(F.col("s").alias("_s"), F.col("parent").alias("_parent"))
     keyed = requests.withColumn("_s", fold(subgenre)).withColumn("_gblank", is_blank(genre)).withColumn("_g", fold(genre))
-    joined = keyed.join(parents, keyed["_s"] == parents["s"], "left")
-    value = F.when(F.col("_gblank") & subgenre.isNotNull(), F.col("parent")).otherwise(F.col("_g"))
-    return joined.withColumn(out, value).drop("_s", "_gblank", "_g", "s", "parent")
+    joined = keyed.join(parents, "_s", "left")
+    value = F.when(F.col("_gblank") & subgenre.isNotNull(), F.col("_parent")).otherwise(F.col("_g"))
+    return joined.withColumn(out, value).drop("_s", "_gblank", "_g", "_parent")
 
 
 def check_pairs(requests: DataFrame, songs: DataFrame, genre: Column, subgenre: Column) -> DataFrame:

@@ -43,11 +43,11 @@ def normalize_codes(df: DataFrame, column: Column, aliases: DataFrame, out: str)
     The text is stripped and compared ignoring case. Empty text gives NULL
     and ok; an unknown text gives NULL and not ok; NULL gives NULL and ok.
     """
-    probe = F.lower(strip(column))
-    keyed = df.withColumn("_alias", probe)
-    joined = keyed.join(F.broadcast(aliases.withColumnRenamed("value", out)), keyed["_alias"] == aliases["alias"], "left")
+    keyed = df.withColumn("_alias", F.lower(strip(column)))
+    codes = aliases.select(F.col("alias").alias("_alias"), F.col("value").alias(out))
+    joined = keyed.join(F.broadcast(codes), "_alias", "left")
     ok = F.col("_alias").isNull() | (F.col("_alias") == "") | F.col(out).isNotNull()
-    return joined.withColumn(f"{out}_ok", ok).drop("alias", "_alias")
+    return joined.withColumn(f"{out}_ok", ok).drop("_alias")
 
 
 def normalize_countries(df: DataFrame, column: str, countries: DataFrame, out: str = "country") -> DataFrame:
