@@ -58,7 +58,8 @@ class CatalogueContext:
 
     def __post_init__(self):
         if self.vocab is None:
-            self.vocab = vocabularies(self.catalogues)
+            # Small tables read by every insert and patch plan: computed once per batch.
+            self.vocab = {k: self.retained.keep(v) for k, v in vocabularies(self.catalogues).items()}
 
 
 @dataclass
