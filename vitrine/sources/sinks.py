@@ -36,6 +36,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a ``_SUCCESS`` marker, i.e. at least one write to it has committed."""
+    fs, hpath, jvm = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")))
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Version folders of a table that hold a ``_SUCCESS`` marker, oldest first."""
     fs, hpath, jvm = _fs(spark, table_dir)
