@@ -109,3 +109,16 @@ def test_json_listing_round_trip(spark, sf001):
                 assert all(v is not None for v in parsed.values())
                 want = {k: v for k, v in want.items() if v is not None}
             assert parsed == want
+
+
+def test_initial_load_resumes_after_a_stop(spark, sf001):
+    from vitrine.operators.ingest import clean_catalogue
+    from vitrine.sources.sinks import new_version_path, write_parquet
+
+    root = new_run_dir(spark, "test_initial_resume")
+    # A run stopped after movies; books were written but empty.
+    write_parquet(clean_catalogue(spark, sf001, "movies"), new_version_path(os.path.join(root, "movies")))
+    write_parquet(clean_catalogue(spark, sf001, "books").limit(0), new_version_path(os.path.join(root, "books")))
+    got = {r.catalogue: r.action for r in initial_load(spark, sf001, root).collect()}
+    assert got == {"movies": "skipped", "books": "loaded", "games": "loaded", "songs": "loaded"}
+    assert read_current(spark, root, "books").count() == clean_catalogue(spark, sf001, "books").count()
