@@ -484,25 +484,28 @@ def _assessment_links(
     return read_table(spark, base_dir, "assessments"), catalogue_union(catalogues(spark, base_dir, catalogue_dir))
 
 
-def resolve_assessment_titles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return links.resolve_titles(*_assessment_links(spark, base_dir))
+def resolve_assessment_titles(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    return links.resolve_titles(*_assessment_links(spark, base_dir, catalogue_dir))
 
 
-def orphan_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return links.orphans(*_assessment_links(spark, base_dir)).select("id", "category", "id_number", "created_by")
+def orphan_assessments(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    return links.orphans(*_assessment_links(spark, base_dir, catalogue_dir)).select(
+        "id", "category", "id_number", "created_by"
+    )
 
 
-def refresh_assessment_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+def refresh_assessment_titles(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
     """Write assessments with current titles in db_record; return (id, db_record, changed)."""
     run_dir = new_run_dir(spark, "refresh_titles")
-    fresh = write_and_read(spark, links.refreshed(*_assessment_links(spark, base_dir)), os.path.join(run_dir, "stage"))
+    refreshed = links.refreshed(*_assessment_links(spark, base_dir, catalogue_dir))
+    fresh = write_and_read(spark, refreshed, os.path.join(run_dir, "stage"))
     write_parquet(fresh.drop("changed"), os.path.join(run_dir, "next", "assessments"))
     return fresh.select("id", "db_record", "changed")
 
 
-def purge_orphan_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
+def purge_orphan_assessments(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
     """Write assessments without orphans; return kept and removed counts per category."""
-    assessments, union = _assessment_links(spark, base_dir)
+    assessments, union = _assessment_links(spark, base_dir, catalogue_dir)
     run_dir = new_run_dir(spark, "purge_orphans")
     marked = assessments.join(
         links.orphans(assessments, union).select("id").withColumn("_orphan", F.lit(True)), "id", "left"
@@ -519,8 +522,8 @@ def hot_record_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     return links.hot_records(read_table(spark, base_dir, "assessments"))
 
 
-def user_library(spark: SparkSession, base_dir: str) -> DataFrame:
-    assessments, union = _assessment_links(spark, base_dir)
+def user_library(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    assessments, union = _assessment_links(spark, base_dir, catalogue_dir)
     return links.user_library(assessments, read_table(spark, base_dir, "accounts"), union)
 
 
