@@ -122,3 +122,14 @@ def test_initial_load_resumes_after_a_stop(spark, sf001):
     got = {r.catalogue: r.action for r in initial_load(spark, sf001, root).collect()}
     assert got == {"movies": "skipped", "books": "loaded", "games": "loaded", "songs": "loaded"}
     assert read_current(spark, root, "books").count() == clean_catalogue(spark, sf001, "books").count()
+
+
+def test_jobs_read_stored_catalogues_like_feeds(spark, sf001):
+    from vitrine import jobs
+
+    root = new_run_dir(spark, "test_catalogue_dir")
+    initial_load(spark, sf001, root)
+    for job in (jobs.resolve_assessment_titles, jobs.search_movies, jobs.movie_genre_vocabulary):
+        stored = sorted(map(tuple, job(spark, sf001, catalogue_dir=root).collect()))
+        fresh = sorted(map(tuple, job(spark, sf001).collect()))
+        assert stored == fresh, job.__name__
