@@ -39,7 +39,7 @@ RULES = (
     Rule("repeat_share", high=0.5),
     Rule("mean_word_chars", low=2, high=12),
     Rule("symbol_share", high=0.1),
-    Rule("dup_line_share", high=0.3),
+    Rule("dup_line_share", high=0.5),
     Rule("stop_share", low=0.02),
 )
 
