@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.storage import stored
+from vitrine.llm.storage import in_slices, stored
 
 #: The directory never has more than 2 ** MAX_DEPTH entries.
 MAX_DEPTH = 16
@@ -76,8 +76,8 @@ def _later(a: int | None, b: int | None) -> bool:
 
 
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One entry for equal texts of a batch: that of the largest id, with the number of copies."""
-    for batch in batches:
+    """One entry for equal texts of a slice: that of the largest id, with the number of copies."""
+    for batch in in_slices(batches):
         best: dict[bytes, int] = {}
         copies: dict[bytes, int] = {}
         ids = batch["id"].to_pylist()
@@ -92,7 +92,7 @@ def _chain_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """One entry for each text. Entries come in hash order, so the chain holds the texts of one hash value only."""
     chain: list[dict] = []
     current = None
-    for batch in batches:
+    for batch in in_slices(batches):
         done: list[dict] = []
         texts = _compared(batch)
         for row, (key, doc_id, copies) in enumerate(zip(*(batch[c].to_pylist() for c in ("hash", "id", "copies")))):
@@ -120,7 +120,7 @@ def _chain_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def distinct_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each different text: the row with the largest key, as ``row``, and ``copies``.
 
-    Copies inside one batch are merged before the shuffle, so a text that a
+    Copies inside one slice of a batch are merged before the shuffle, so a text that a
     third of all rows share reaches its owner as a few entries. NULL text is
     empty, a NULL key is the smallest, and rows that repeat key and text
     count as copies, of which one stays.

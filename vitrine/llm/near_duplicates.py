@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.storage import stored
+from vitrine.llm.storage import in_slices, stored
 
 SHINGLE = 5
 #: 26 bands of 5 registers: a pair of similarity 0.8 is missed once in 30,000 times.
@@ -244,19 +244,9 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = 0
-        while at < len(batch):
-            rows, held = 0, 0
-            texts: list[bytes] = []
-            while at + rows < len(batch) and held < 2 << 20:
-                texts.append(batch["text"][at + rows].as_py())
-                held += len(texts[-1])
-                rows += 1
-            part = batch.slice(at, rows)
-            signed = pa.array([row.tobytes() for row in signatures(texts)], pa.binary())
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["node"], signed], names=["doc_id", "node", "signature"])
-            at += rows
+    for batch in in_slices(batches, 1 << 20):
+        signed = pa.array([row.tobytes() for row in signatures(batch["text"].to_pylist())], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["node"], signed], names=["doc_id", "node", "signature"])
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.ranks import rank_in_groups
+from vitrine.llm.storage import in_slices
 
 #: Split pattern and special tokens of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +52,7 @@ def tokenise(docs: DataFrame, ranks_file: str, capacity: int, end_id: int = 0) -
         schema = pa.schema(
             [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
         )
-        for batch in batches:
+        for batch in in_slices(batches):
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4", copy=False)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.sources.sinks import write_and_read
@@ -27,3 +29,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     if not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vitrine-"))
     return write_and_read(spark, df, new_run_dir(spark, name))
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, so that work on a batch needs little memory."""
+    for batch in batches:
+        rows = max(1, len(batch) * size // max(size, batch.nbytes))
+        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
