@@ -6,7 +6,6 @@ weights separate them: P(grade > k) = sigmoid(score - threshold k).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -145,18 +144,16 @@ def rate_toxicity(docs: DataFrame, model: OrdinalModel, words: str = "words", cu
 
     ``severity`` is the expected grade, and ``toxic`` says whether some grade
     above 0 has at least the probability ``cut``. All other columns pass
-    through; a text without words gets the severity of neutral words. Rows
-    are not moved, and the model is one array of ``FEATURES`` numbers.
+    through; a text without words gets the severity of neutral words. The few
+    features that have a weight are constants of the expression, so rows are
+    neither moved nor handed to Python.
     """
-    kept = [c for c in docs.columns if c not in (words, "severity", "toxic")]
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch[words]
-            starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(int)
-            above = model.above(model.scores(lists.flatten().to_numpy(), starts))
-            severity, toxic = pa.array(above.sum(axis=1)), pa.array(above[:, 0] >= cut)
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), severity, toxic], names=[*kept, "severity", "toxic"])
-
-    schema = docs.select(*kept, F.lit(0.0).alias("severity"), F.lit(True).alias("toxic")).schema
-    return docs.select(*kept, words).mapInArrow(rate, schema)
+    used = np.flatnonzero(model.weights)
+    score = F.lit(0.0)
+    if len(used):
+        weights = F.map_from_arrays(F.lit(used.tolist()), F.lit(model.weights[used].astype(float).tolist()))
+        hits = F.array_intersect(F.col(words), F.lit(used.tolist()))
+        score = F.aggregate(hits, F.lit(0.0), lambda total, word: total + F.element_at(weights, word))
+    rated = docs.drop("severity", "toxic").withColumn("_vt_score", score).drop(words)
+    above = [1 / (1 + F.exp(F.lit(float(limit)) - F.col("_vt_score"))) for limit in model.thresholds]
+    return rated.withColumns({"severity": sum(above[1:], above[0]), "toxic": above[0] >= cut}).drop("_vt_score")
