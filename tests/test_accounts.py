@@ -66,3 +66,17 @@ def test_lookups(spark):
     got = {r.seq: (r.status, r.email) for r in plan.lookup_accounts(reqs, accounts(spark)).collect()}
     assert got == {1: ("ok", "alice@x.test"), 2: ("forbidden", None), 3: ("ok", "alice@x.test"),
                    4: ("not_found", None), 5: ("forbidden", None)}
+
+
+def test_a_free_address_is_taken_once_across_actions(spark):
+    log = [
+        req(1, "patch", actor_id=1, email="first@x.test"),
+        req(2, "register", username="carol", email="first@x.test", pw="h"),
+        req(3, "register", username="danny", email="second@x.test", pw="h"),
+        req(4, "patch", actor_id=2, email="second@x.test"),
+    ]
+    batch = plan.apply_batch(spark.createDataFrame(log, ACCOUNT_CHANGES), accounts(spark))
+    assert {r.seq: r.reason for r in batch.outcomes.collect()} == {1: None, 2: "duplicate_email", 3: None, 4: "duplicate_email"}
+    assert sorted((r.username, r.email) for r in batch.snapshot.collect()) == [
+        ("Alice", "first@x.test"), ("bobby", "bob@x.test"), ("danny", "second@x.test")
+    ]

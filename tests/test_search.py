@@ -1,3 +1,5 @@
+"""Searches over small made-up catalogues: each case tests one bound or one rule for missing values."""
+
 import datetime as dt
 
 import pytest
@@ -5,132 +7,138 @@ import pytest
 from vitrine.operators import search
 from vitrine.sources.schemas import ASSESSMENTS, BOOKS, GAMES, MOVIES, SONGS
 
-D = dt.date
-
 
-def table(spark, schema, records):
+def table(spark, schema, *records):
     names = schema.fieldNames()
-    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in records], schema)
+    return spark.createDataFrame([(n, *(r.get(c) for c in names[1:])) for n, r in enumerate(records)], schema)
 
 
-def ids(df):
-    return [r.id for r in df.orderBy("id").collect()]
+def hits(df):
+    return {r.id for r in df.collect()}
 
 
 @pytest.fixture(scope="module")
 def movies(spark):
-    return table(spark, MOVIES, [
-        dict(id=1, title="First Movie", premiere=D(2012, 12, 12), score=9.2, genres=["Action", "Comedy"], country="ES"),
-        dict(id=2, title="Second Movie", premiere=D(2012, 12, 12), score=None, genres=["Action", "Mystery"], country="ES"),
-        dict(id=3, title="Test Movie", premiere=D(2023, 3, 2), score=2.7, genres=["Comedy", "Drama"], country="ES"),
-    ])
-
-
-def test_movie_search(movies):
-    assert ids(search.search_movies(movies, score_ge=9)) == [1, 2]
-    assert ids(search.search_movies(movies, score_ge=9, exclude_empty=True)) == [1]
-    assert ids(search.search_movies(movies, title="movie")) == [1, 2, 3]
-    assert ids(search.search_movies(movies, premiere_before="2022-1-1")) == [1, 2]
-    assert ids(search.search_movies(movies, genre_primary="action", genre_secondary="comedy")) == [1]
-    assert ids(search.search_movies(movies, country="PL")) == []
+    return table(
+        spark, MOVIES,
+        dict(title="Harbour Lights", premiere=dt.date(1999, 12, 31), score=6.5, genres=["Noir"], country="QX"),
+        dict(title="lighthouse", premiere=dt.date(2000, 1, 1), score=6.49, genres=["Noir", "Romance"], country="QX"),
+        dict(title="Delight", premiere=dt.date(2000, 1, 2), genres=["Romance"], country="QY"),
+        dict(title="Dark", premiere=dt.date(2010, 6, 5), score=10.0, genres=["Documentary"]),
+    )
+
+
+@pytest.mark.parametrize(
+    "filters,expected",
+    [
+        (dict(title="LIGHT"), {0, 1, 2}),
+        (dict(title="."), set()),
+        (dict(score_ge=6.5), {0, 2, 3}),
+        (dict(score_ge=6.5, exclude_empty=True), {0, 3}),
+        (dict(premiere_since="2000-1-1"), {1, 2, 3}),
+        (dict(premiere_since="1999-12-31", premiere_before="2000-01-01"), {0, 1}),
+        (dict(genre_primary="romance"), {1, 2}),
+        (dict(genre_primary="romance", genre_secondary="noir"), {1}),
+        (dict(country="QX"), {0, 1}),
+    ],
+)
+def test_movie_filters(movies, filters, expected):
+    assert hits(search.search_movies(movies, **filters)) == expected
+
+
+def test_bounds_must_be_real_dates(movies):
     with pytest.raises(ValueError):
-        search.search_movies(movies, premiere_since="2022-13-1")
+        search.search_movies(movies, premiere_before="2001-02-29")
 
 
-def test_paging_labels(spark):
-    rows = [dict(id=i, title=f"m{i}", premiere=D(2000, 1, 1), genres=["A"]) for i in range(1, 12)]
-    page2 = search.search_movies(table(spark, MOVIES, rows), page=2).collect()
-    assert [(r.id, r.total, r.page_label) for r in page2] == [(11, 11, "2 of 2")]
-    assert search.search_movies(table(spark, MOVIES, rows), page=3).count() == 0
+def test_pages_tile_the_result(spark):
+    many = table(spark, MOVIES, *(dict(title=f"t{i:02d}", premiere=dt.date(2001, 1, 1), genres=["G"]) for i in range(25)))
+    pages = [search.search_movies(many, page=n).collect() for n in (1, 2, 3, 4)]
+    assert [len(p) for p in pages] == [10, 10, 5, 0]
+    assert {r.id for p in pages for r in p} == set(range(25))
+    assert {(r.total, r.page_label) for r in pages[2]} == {(25, "3 of 3")}
     with pytest.raises(ValueError):
-        search.search_movies(table(spark, MOVIES, rows), page=0)
+        search.search_movies(many, page=-1)
 
 
 @pytest.fixture(scope="module")
 def games(spark):
-    return table(spark, GAMES, [
-        dict(id=1, title="Game 1", premiere=D(2012, 12, 12), developer="Ubisoft", genres=["Action", "RPG", "Strategy"],
-             game_type=["MMO", "Multi-player"], review_overall="Postive", review_detailed="Positive", reviews_number=200, reviews_positive=0.9),
-        dict(id=2, title="New title", premiere=D(2012, 12, 12), developer="CI Games", genres=["Casual"], game_type=["Co-op"],
-             review_overall="Mixed", review_detailed="Negative", reviews_number=None, reviews_positive=0.8),
-        dict(id=3, title="Test game", premiere=D(2020, 10, 10), developer="CI Games", genres=["Action", "RPG", "Strategy"],
-             game_type=["MMO", "Multi-player"], review_overall="Mixed", review_detailed="Mostly Positive", reviews_number=600, reviews_positive=0.5),
-        dict(id=4, title="Test", premiere=D(2022, 2, 2), developer="CI Games", genres=["Action", "RPG", "Strategy"],
-             game_type=["Co-op"], review_overall="Positive", review_detailed="Very Positive", reviews_number=40, reviews_positive=0.8),
-    ])
-
-
-def ranked(df):
-    return [r.id for r in df.orderBy("rank").collect()]
-
-
-def test_game_search(games):
-    assert ids(search.search_games(games, title="game")) == [1, 3]
-    assert ids(search.search_games(games, genres="casual")) == [2]
-    assert ids(search.search_games(games, premiere_year=2020)) == [3]
-    assert ids(search.search_games(games, premiere_year=2012)) == [1, 2]
-    assert ids(search.search_games(games, reviews_number=100)) == [1, 2, 3]
-    assert ids(search.search_games(games, reviews_number=100, exclude_empty=True)) == [1, 3]
-    assert ids(search.search_games(games, developer="CI", game_type="Co-op")) == [2, 4]
-    assert ids(search.search_games(games, developer="CI", review_overall="Positive")) == [4]
-    assert ranked(search.search_games(games, reviews_positive=0.6, order_by="reviews_number")) == [2, 4, 1]
-    assert ranked(search.search_games(games, reviews_positive=0.6, order_by="reviews_number", order_type="descending")) == [1, 4, 2]
-    assert ids(search.search_games(games, premiere_year=2012, game_type="co-op", developer="Ubisoft")) == []
-    assert ids(search.search_games(games, review_detailed="positive")) == [1, 4]
+    year = dt.date(2018, 3, 4)
+    return table(
+        spark, GAMES,
+        dict(title="Orbit", premiere=year, developer="Quill & Co", genres=["Puzzle"], game_type=["Solo"], review_detailed="Positive", reviews_number=50, reviews_positive=0.75),
+        dict(title="Orbit II", premiere=year, developer="quill", genres=["Puzzle", "Racing"], game_type=["Versus"], review_detailed="Very Positive", reviews_positive=0.74),
+        dict(title="Moss", premiere=dt.date(2017, 12, 31), developer="Fern", genres=["Racing"], game_type=["Solo"], review_detailed="Negative", reviews_number=49),
+        dict(title="Fog", premiere=dt.date(2019, 1, 1), developer="Fern", genres=["Horror"], game_type=["Solo", "Versus"], reviews_number=7_000, reviews_positive=1.0),
+    )
+
+
+@pytest.mark.parametrize(
+    "filters,expected",
+    [
+        (dict(title="orbit"), {0, 1}),
+        (dict(developer="QUILL"), {0, 1}),
+        (dict(genres="racing"), {1, 2}),
+        (dict(premiere_year=2018), {0, 1}),
+        (dict(reviews_number=50), {0, 1, 3}),
+        (dict(reviews_number=50, exclude_empty=True), {0, 3}),
+        (dict(title="fog", developer="quill"), set()),
+    ],
+)
+def test_game_filters(games, filters, expected):
+    assert hits(search.search_games(games, **filters)) == expected
+
+
+def test_game_order_and_labels(games):
+    for direction, expected in (("ascending", [1, 2, 0, 3]), ("descending", [3, 0, 2, 1])):
+        found = search.search_games(games, order_by="reviews_number", order_type=direction).orderBy("rank").collect()
+        assert [r.id for r in found] == expected
     with pytest.raises(ValueError):
-        search.search_games(games, review_detailed="Great")
-
-
-def test_song_search(spark):
-    songs = table(spark, SONGS, [
-        dict(id=1, title="Song 1", artist="doe", album_name="XYZ", playlist_genre="rock", playlist_subgenre="hard rock"),
-        dict(id=2, title="Song 2", artist="New artist", album_name="New album", playlist_genre="pop", playlist_subgenre="hard rock"),
-        dict(id=3, title="Song 3", artist="John Doe", album_name="New album", playlist_genre="rock", playlist_subgenre="classic rock"),
-    ])
-    assert ids(search.search_songs(songs, title="song ")) == [1, 2, 3]
-    assert ids(search.search_songs(songs, playlist_genre="rock")) == [1, 3]
-    assert ids(search.search_songs(songs, artist="Doe")) == [1, 3]
-    assert ids(search.search_songs(songs, playlist_subgenre="classic rock")) == [3]
-    assert ids(search.search_songs(songs, album_name="album")) == [2, 3]
-    assert ids(search.search_songs(songs, album_name="album", playlist_genre="rock")) == [3]
-
-
-def test_book_search(spark):
-    books = table(spark, BOOKS, [
-        dict(id=1, title="A book", author="JD", genres=["Action", "Fiction", "Novels"], avg_rating=2.2, num_ratings=999, first_published=D(2010, 10, 10)),
-        dict(id=2, title="New book", author="John Doe", genres=["Poetry", "Romance"], avg_rating=3.5),
-        dict(id=3, title="New test", author="Doe", genres=["Fantasy", "Fiction", "Novels"], num_ratings=222, first_published=D(1995, 11, 22)),
-    ])
-    assert ids(search.search_books(books, title="book")) == [1, 2]
-    assert ids(search.search_books(books, genre_primary="Novels")) == [1, 3]
-    assert ids(search.search_books(books, genre_primary="Novels", genre_secondary="action")) == [1]
-    assert ids(search.search_books(books, genre_primary="Novels", min_rating=4)) == [3]
-    assert ids(search.search_books(books, genre_primary="Novels", min_rating=4, exclude_empty=True)) == []
-    assert ids(search.search_books(books, author="Doe", published_year=1995)) == [3]
-    assert ids(search.search_books(books, min_rating=2, min_votes=100)) == [1, 2, 3]
-    assert ids(search.search_books(books, min_rating=2, min_votes=100, exclude_empty=True)) == [1]
-
-
-def test_assessment_search(spark):
-    a = table(spark, ASSESSMENTS, [
-        dict(id=1, category="Books", id_number=1, db_record="t", finished=False, watchlist=True, priv_rate="Awesome", created_by="testuser"),
-        dict(id=2, category="Books", id_number=2, db_record="t", finished=True, watchlist=False, wishlist="Maybe someday", created_by="testuser"),
-        dict(id=3, category="Books", id_number=3, db_record="t", finished=False, watchlist=False, priv_rate="Awesome", created_by="John_Doe"),
-        dict(id=4, category="Movies", id_number=1, db_record="t", finished=False, watchlist=False, priv_rate="Awesome", created_by="testuser"),
-    ])
-    s = search.search_assessments
-    assert ids(s(a, "testuser")) == [1, 2, 4]
-    assert ids(s(a, "testuser", finished=False)) == [1, 4]
-    assert ids(s(a, "testuser", finished=False, category="Books")) == [1]
-    assert ids(s(a, "testuser", category="Games")) == []
-    assert ids(s(a, "testuser", priv_rate="Awesome")) == [1, 4]
-    assert ids(s(a, "testuser", priv_rate="Awesome", wishlist="Maybe someday")) == []
-    assert ids(s(a, "testuser", watchlist=False)) == [2, 4]
-    assert ids(s(a, "testuser", watchlist=False, priv_rate="Awesome")) == [4]
-    assert "created_by" not in s(a, "testuser").columns
+        search.search_games(games, review_detailed="Splendid")
+
+
+def test_song_filters(spark):
+    songs = table(
+        spark, SONGS,
+        dict(title="Tin Roof", artist="Ada Vale", album_name="Rain", playlist_genre="folk", playlist_subgenre="indie folk"),
+        dict(title="Roofless", artist="Vale", album_name="Rainfall", playlist_genre="folk", playlist_subgenre="neofolk"),
+        dict(title="Drums", artist="Bo", album_name="Dry", playlist_genre="jazz", playlist_subgenre="bop"),
+    )
+    cases = {"title": ("roof", {0, 1}), "artist": ("VALE", {0, 1}), "album_name": ("rain", {0, 1}), "playlist_genre": ("jazz", {2}), "playlist_subgenre": ("neofolk", {1})}
+    for name, (value, expected) in cases.items():
+        assert hits(search.search_songs(songs, **{name: value})) == expected, name
+    assert hits(search.search_songs(songs, title="roof", playlist_subgenre="bop")) == set()
+
+
+def test_book_filters(spark):
+    books = table(
+        spark, BOOKS,
+        dict(title="Salt", author="Ines Moor", genres=["Essays"], avg_rating=4.0, num_ratings=10, first_published=dt.date(1987, 1, 1)),
+        dict(title="Salt Roads", author="K. Moor", genres=["Essays", "Travel"], avg_rating=3.99, first_published=dt.date(1987, 12, 31)),
+        dict(title="Pepper", author="Lund", genres=["Travel"], num_ratings=9, first_published=dt.date(1988, 1, 1)),
+    )
+    assert hits(search.search_books(books, min_rating=4)) == {0, 2}
+    assert hits(search.search_books(books, min_rating=4, exclude_empty=True)) == {0}
+    assert hits(search.search_books(books, min_votes=10)) == {0, 1}
+    assert hits(search.search_books(books, published_year=1987, author="moor")) == {0, 1}
+    assert hits(search.search_books(books, genre_primary="travel", genre_secondary="essays")) == {1}
+
+
+def test_assessments_are_the_users_own(spark):
+    rows = table(
+        spark, ASSESSMENTS,
+        dict(category="Songs", id_number=4, db_record="r", finished=True, watchlist=False, created_by="ines"),
+        dict(category="Songs", id_number=4, db_record="r", finished=True, watchlist=False, created_by="bo"),
+        dict(category="Games", id_number=9, db_record="r", finished=False, watchlist=True, created_by="ines"),
+    )
+    assert hits(search.search_assessments(rows, "ines")) == {0, 2}
+    assert hits(search.search_assessments(rows, "ines", category="Songs")) == {0}
+    assert hits(search.search_assessments(rows, "ines", watchlist=True)) == {2}
+    assert hits(search.search_assessments(rows, "bo", finished=False)) == set()
+    assert "created_by" not in search.search_assessments(rows, "bo").columns
 
 
 def test_title_search_is_literal(spark):
-    union = spark.createDataFrame([("Movies", 1, "100% Pure"), ("Books", 2, "1000 Pure"), ("Games", 3, "ÉCOLE")], "category string, id bigint, title string")
-    assert ids(search.search_all_titles(union, "0% p")) == [1]
-    assert ids(search.search_all_titles(union, "école")) == [3]
+    union = spark.createDataFrame([("Movies", 1, "50% Off"), ("Books", 2, "500 Offers"), ("Games", 3, "ÜBER_ALL")], "category string, id bigint, title string")
+    assert hits(search.search_all_titles(union, "0% o")) == {1}
+    assert hits(search.search_all_titles(union, "über_")) == {3}

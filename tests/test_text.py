@@ -10,8 +10,8 @@ def one(spark, expr, value, schema="v string"):
 
 @pytest.mark.parametrize(
     "text,expected",
-    [("TV movie", "TV Movie"), ("RPG", "RPG"), ("Multi-player", "Multi-player"), ("fantasy", "Fantasy"),
-     ("World War II", "World War II"), ("  science  fiction\t", "Science Fiction"), ("x1 2B", "X1 2B")],
+    [("noir", "Noir"), ("UHF radio", "UHF Radio"), ("sea-tales", "Sea-tales"), ("Part IV", "Part IV"),
+     ("  amber \t glow ", "Amber Glow"), ("x1 2B", "X1 2B")],
 )
 def test_default_recasing_keeps_capital_words(spark, text, expected):
     assert one(spark, recase(F.col("v")), text) == expected
@@ -20,7 +20,7 @@ def test_default_recasing_keeps_capital_words(spark, text, expected):
 @pytest.mark.parametrize(
     "mode,text,expected",
     [("upper", "a b", "A B"), ("lower", "A  B", "a b"), ("capitalize", "hello WORLD", "Hello world"),
-     ("title", "they're multi-player", "They'Re Multi-Player"), ("other", "TV movie", "TV Movie")],
+     ("title", "they're multi-player", "They'Re Multi-Player"), ("other", "UHF radio", "UHF Radio")],
 )
 def test_recasing_modes(spark, mode, text, expected):
     assert one(spark, recase(F.col("v"), mode), text) == expected
@@ -40,7 +40,7 @@ def test_canonical_tags_example_and_idempotence(spark):
 
 def test_canonical_tags_drops_blank_and_null(spark):
     assert one(spark, canonical_tags(F.col("v")), [None, " ", ""], "v array<string>") is None
-    assert one(spark, canonical_tags(F.col("v")), ["ZZZ", "zzz", "Zzz"], "v array<string>") == ["ZZZ", "Zzz"]
+    assert one(spark, canonical_tags(F.col("v")), ["MOSS", "moss", "Moss"], "v array<string>") == ["MOSS", "Moss"]
 
 
 def test_null_tokens_only_whole_fields(spark):

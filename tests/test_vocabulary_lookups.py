@@ -1,32 +1,40 @@
+"""Vocabularies and code lookups over made-up tags and invented countries and languages."""
+
 from vitrine.operators.lookups import normalize_countries, normalize_languages
 from vitrine.operators.vocabulary import genre_hierarchy, subgenres_of, tag_vocabulary, value_vocabulary
 
 
-def test_value_and_tag_vocabularies(spark):
-    df = spark.createDataFrame([(x,) for x in ["A", "kk", "a", "zzz", "gdh", "Bbn", "A", "ZZZ", None, " "]], "v string")
-    assert [r[0] for r in value_vocabulary(df, "v").collect()] == ["A", "Bbn", "Gdh", "Kk", "ZZZ", "Zzz"]
-    tags = spark.createDataFrame([(t,) for t in [["Aa", "Bb"], ["kk", "Zz"], ["bB", "Ww", "aa"], ["X"], None]], "g array<string>")
-    assert [r[0] for r in tag_vocabulary(tags, "g").collect()] == ["Aa", "Bb", "Kk", "Ww", "X", "Zz"]
-
-
-def test_hierarchy_and_scoped_vocabulary(spark):
-    songs = spark.createDataFrame(
-        [("pop", "electropop"), ("rap", "trap"), ("rap", "hip hop"), ("rap", "hip hop"), ("rock", "classic rock"), ("POP", None), (None, "x")],
-        "playlist_genre string, playlist_subgenre string",
-    )
-    got = {r.genre: r.subgenres for r in genre_hierarchy(songs).collect()}
-    assert got == {"pop": ["electropop"], "rap": ["hip hop", "trap"], "rock": ["classic rock"], "POP": []}
-    assert [r[0] for r in subgenres_of(songs, "rap").collect()] == ["Hip Hop", "Trap"]
-    assert subgenres_of(songs, "Rap").count() == 0
-
-
-def test_country_and_language_lookups(spark):
-    # Code lists made up for the test.
-    countries = spark.createDataFrame([("PL", "POL", "Poland", "Republic of Poland"), ("EN", "ENG", "Engel", None)], "alpha2 string, alpha3 string, name string, official_name string")
-    reqs = spark.createDataFrame([(i, v) for i, v in enumerate(["pl", "pol", "Poland", "poland", "  poland\t", "republic of poland", "", "Polska"])], "seq bigint, c string")
-    got = {r.seq: (r.country, r.country_ok) for r in normalize_countries(reqs, "c", countries).collect()}
-    assert got == {0: ("PL", True), 1: ("PL", True), 2: ("PL", True), 3: ("PL", True), 4: ("PL", True), 5: ("PL", True), 6: (None, True), 7: (None, False)}
-    languages = spark.createDataFrame([("pol", "pl", "Polish"), ("enx", "en", "English"), ("zzz", None, "En")], "alpha3 string, alpha2 string, name string")
-    reqs = spark.createDataFrame([(i, v) for i, v in enumerate(["pl", "pol", "polish", "Polish", "polnish", "en"])], "seq bigint, c string")
-    got = {r.seq: (r.language, r.language_ok) for r in normalize_languages(reqs, "c", languages).collect()}
-    assert got == {0: ("Polish", True), 1: ("Polish", True), 2: ("Polish", True), 3: ("Polish", True), 4: (None, False), 5: ("English", True)}
+def texts(spark, *values):
+    return spark.createDataFrame(list(enumerate(values)), "seq bigint, c string")
+
+
+def test_vocabularies_are_recased_distinct_and_sorted(spark):
+    words = texts(spark, "moss", "Moss", "MOSS", "amber glow", None, "\t", "Fern")
+    assert [r[0] for r in value_vocabulary(words, "c").collect()] == ["Amber Glow", "Fern", "MOSS", "Moss"]
+    lists = spark.createDataFrame([(["noir", "sea tales"],), (["Noir"],), ([],), (None,)], "g array<string>")
+    assert [r[0] for r in tag_vocabulary(lists, "g").collect()] == ["Noir", "Sea Tales"]
+
+
+def test_hierarchy_keeps_case_and_childless_genres(spark):
+    pairs = [("folk", "neofolk"), ("folk", "indie folk"), ("folk", "neofolk"), ("Folk", "chant"), ("jazz", None), (None, "bop")]
+    songs = spark.createDataFrame(pairs, "playlist_genre string, playlist_subgenre string")
+    found = {r.genre: r.subgenres for r in genre_hierarchy(songs).collect()}
+    assert found == {"folk": ["indie folk", "neofolk"], "Folk": ["chant"], "jazz": []}
+    assert [r[0] for r in subgenres_of(songs, "folk").collect()] == ["Indie Folk", "Neofolk"]
+    assert subgenres_of(songs, "FOLK").count() == 0
+
+
+def test_countries_by_code_or_name(spark):
+    columns = "alpha2 string, alpha3 string, name string, official_name string"
+    known = spark.createDataFrame([("QX", "QXA", "Quexland", "Free State of Quexland"), ("VO", "VOR", "Vorn", None)], columns)
+    asked = texts(spark, "qx", "Vor", " VORN ", "free state of quexland", "Quex", None)
+    found = [(r.country, r.country_ok) for r in normalize_countries(asked, "c", known).orderBy("seq").collect()]
+    assert found == [("QX", True), ("VO", True), ("VO", True), ("QX", True), (None, False), (None, True)]
+
+
+def test_languages_by_code_or_name(spark):
+    # "Ve" is the name of one language and the short code of another; the code comes first.
+    known = spark.createDataFrame([("vex", "ve", "Vexian"), ("oru", None, "Ve")], "alpha3 string, alpha2 string, name string")
+    asked = texts(spark, "VEX", "vexian", "oru", "ve", "vexi")
+    found = [(r.language, r.language_ok) for r in normalize_languages(asked, "c", known).orderBy("seq").collect()]
+    assert found == [("Vexian", True), ("Vexian", True), ("Ve", True), ("Vexian", True), (None, False)]

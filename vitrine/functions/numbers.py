@@ -9,7 +9,9 @@ from vitrine.functions.text import col_of, strip
 
 
 def to_double(c: Column | str) -> Column:
-    return strip(c).try_cast("double")
+    """Number of a text; NULL for other text, also where a cast would allow a type suffix as in ``5d``."""
+    text = strip(c)
+    return F.when(~text.rlike("[0-9.][dDfF]$"), text.try_cast("double"))
 
 
 def to_long(c: Column | str) -> Column:
@@ -33,7 +35,6 @@ def inr_to_eur(c: Column | str, rate: str = "0.011") -> Column:
     return (
         F.when(c.isNull(), F.lit(None).cast("double"))
         .when(x > 0, eur)
-        .when(x.isNotNull(), x.cast("double"))
         .otherwise(F.lit(0.0))
     )
 

@@ -11,6 +11,7 @@ with their outcomes, into a fresh folder under the cluster's shared root
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ from vitrine.sources.retained import Retained
 from vitrine.sources.sinks import json_lines, write_and_read, write_parquet
 from vitrine.sources.tables import read_table
 from vitrine.sources.workspace import new_run_dir
-from vitrine.streaming.request_log import ordered_log
+from vitrine.streaming.request_log import append_new, ordered_log, read_log
 
 # ---------------------------------------------------------------- catalogue sources
 
@@ -196,14 +197,17 @@ def catalogue_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         n = len(NATURAL_KEYS[table])
         keyed = stored_keys(cats[table], table)
         text = F.concat_ws("|", *[F.col(k) for k in KEY_COLS[:n]])
-        parts.append(keyed.select(F.lit(TABLE_LABEL[table]).alias("category"), text.alias("key_text"), "id"))
+        parts.append(keyed.select(F.lit(TABLE_LABEL[table]).alias("category"), *KEY_COLS, text.alias("key_text"), "id"))
     songs = cats["songs"].where(F.col("song_id").isNotNull())
-    parts.append(songs.select(F.lit("Songs").alias("category"), F.concat(F.lit("song_id:"), "song_id").alias("key_text"), "id"))
+    song_key = F.concat(F.lit("song_id:"), "song_id")
+    no_parts = [F.lit(None).cast("string").alias(k) for k in KEY_COLS[1:]]
+    parts.append(songs.select(F.lit("Songs").alias("category"), song_key.alias("k0"), *no_parts, song_key.alias("key_text"), "id"))
     allk = parts[0]
     for p in parts[1:]:
         allk = allk.unionByName(p)
-    groups = allk.groupBy("category", "key_text").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    return groups.where(F.size("ids") >= 2)
+    # Grouped by the parts: joined texts of different keys can be equal when a part holds the separator.
+    groups = allk.groupBy("category", *KEY_COLS, "key_text").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    return groups.where(F.size("ids") >= 2).drop(*KEY_COLS)
 
 
 TABLE_LABEL = {"movies": "Movies", "games": "Games", "songs": "Songs", "books": "Books"}
@@ -404,9 +408,13 @@ def _assessment_context(spark: SparkSession, base_dir: str, run_dir: str) -> ass
     )
 
 
-def run_assessment_batch(spark: SparkSession, base_dir: str, job: str, actions: tuple[str, ...]) -> DataFrame:
+def run_assessment_batch(
+    spark: SparkSession, base_dir: str, job: str, actions: tuple[str, ...], batch_time: datetime | None = None
+) -> DataFrame:
+    """Apply an assessment change log. Changed rows are stamped with ``batch_time``, by default the latest arrival."""
     run_dir = new_run_dir(spark, job)
     ctx = _assessment_context(spark, base_dir, run_dir)
+    ctx.batch_time = F.lit(batch_time) if batch_time else None
     batch = assess_plan.apply_batch(read_table(spark, base_dir, "assessment_changes"), ctx, actions)
     outcomes = write_and_read(spark, batch.outcomes, os.path.join(run_dir, "outcomes"))
     write_parquet(batch.snapshot, os.path.join(run_dir, "next", "assessments"))
@@ -414,20 +422,20 @@ def run_assessment_batch(spark: SparkSession, base_dir: str, job: str, actions:
     return outcomes
 
 
-def insert_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_assessment_batch(spark, base_dir, "insert_assessments", ("insert",)).select("seq", "status", "reason")
+def insert_assessments(spark: SparkSession, base_dir: str, batch_time: datetime | None = None) -> DataFrame:
+    return run_assessment_batch(spark, base_dir, "insert_assessments", ("insert",), batch_time).select("seq", "status", "reason")
 
 
-def patch_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_assessment_batch(spark, base_dir, "patch_assessments", ("patch",)).select("seq", "status", "reason")
+def patch_assessments(spark: SparkSession, base_dir: str, batch_time: datetime | None = None) -> DataFrame:
+    return run_assessment_batch(spark, base_dir, "patch_assessments", ("patch",), batch_time).select("seq", "status", "reason")
 
 
-def delete_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_assessment_batch(spark, base_dir, "delete_assessments", ("delete",)).select("seq", "status", "reason")
+def delete_assessments(spark: SparkSession, base_dir: str, batch_time: datetime | None = None) -> DataFrame:
+    return run_assessment_batch(spark, base_dir, "delete_assessments", ("delete",), batch_time).select("seq", "status", "reason")
 
 
-def apply_assessment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_assessment_batch(spark, base_dir, "apply_assessments", ("insert", "patch", "delete"))
+def apply_assessment_changes(spark: SparkSession, base_dir: str, batch_time: datetime | None = None) -> DataFrame:
+    return run_assessment_batch(spark, base_dir, "apply_assessments", ("insert", "patch", "delete"), batch_time)
 
 
 def change_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -460,9 +468,16 @@ def replay_assessment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return table
 
 
-def dedupe_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The assessment change log without retried copies, with positions and late-arrival flags."""
-    return ordered_log(read_table(spark, base_dir, "assessment_changes"))
+def dedupe_change_requests(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """The assessment change log without retried copies, with positions and late-arrival flags.
+
+    New requests are added to the log in ``log_dir``, which remembers the seqs
+    of earlier runs; by default a fresh log is begun.
+    """
+    log_dir = log_dir or os.path.join(new_run_dir(spark, "request_log"), "log")
+    changes = read_table(spark, base_dir, "assessment_changes")
+    append_new(spark, changes, log_dir)
+    return ordered_log(read_log(spark, log_dir, changes.schema))
 
 
 def validate_domains(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,21 +1,17 @@
-"""Keep-first de-duplication that survives hot keys."""
+"""Keep-first de-duplication."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, keys: list[Column], order: str) -> DataFrame:
     """Keep, per key, the row with the lowest ``order`` value (which must be unique).
 
-    NULL key parts group together. The survivor is taken with ``min`` over a
-    struct led by ``order``, so the aggregation combines map-side: a key that
-    holds a large share of the rows is reduced before the shuffle instead of
-    landing in one task, as a ``row_number`` window would do.
+    NULL key parts group together. Spark limits each key to its first row
+    before the shuffle as well, so a key that holds a large share of the rows
+    sends one row per task. Columns that a caller does not use are never read.
     """
-    cols = df.columns
-    packed = F.struct(F.col(order), *[F.col(c) for c in cols if c != order])
-    keyed = df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], packed.alias("_row"))
-    survivors = keyed.groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(F.min("_row").alias("_row"))
-    return survivors.select("_row.*").select(*cols)
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    return df.withColumn("_nth", first).where("_nth = 1").drop("_nth")

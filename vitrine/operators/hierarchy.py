@@ -99,7 +99,7 @@ def check_patch_hierarchy(patches: DataFrame, songs: DataFrame) -> DataFrame:
         .when(g_in & ~s_in & os_in & F.col("_p_known").isNull(), F.lit("unknown_pair"))
         .when(~g_in & s_in & F.col("_s_known").isNull(), F.lit("unknown_subgenre"))
         .when(
-            ~g_in & s_in & F.col("_og").isNotNull() & ~F.coalesce(F.col("_og") == F.col("_parent"), F.lit(False)),
+            ~g_in & s_in & F.col("_og").isNotNull() & ~F.coalesce(F.col("_og") == fold("_parent"), F.lit(False)),
             F.lit("genre_mismatch"),
         )
     )

@@ -112,8 +112,8 @@ def clean_songs(raw: DataFrame, source: str = SOURCE_LABELS["songs"]) -> DataFra
 def rescale_score(c) -> F.Column:
     """Score out of 100 to out of 10: round(x / 10, 2) above 0, else unchanged; non-numeric NULL."""
     x = to_double(c)
-    scaled = F.round(x.cast("decimal(38,12)") / 10, 2).cast("double")
-    return F.when(x > 0, scaled).otherwise(x)
+    scaled = F.round(x.try_cast("decimal(38,12)") / 10, 2).cast("double")
+    return F.when(x > 0, F.coalesce(scaled, x / 10)).otherwise(x)
 
 
 def clean_movies(raw: DataFrame, source: str = SOURCE_LABELS["movies"]) -> DataFrame:

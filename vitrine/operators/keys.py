@@ -101,7 +101,7 @@ def find_targets(requests: DataFrame, catalogue: DataFrame, table: str) -> DataF
 
 
 def first_claims(
-    candidates: DataFrame, order: str, keys: list[list[str]], max_rounds: int = 64, retained=None
+    candidates: DataFrame, order: str, keys: list[list[str]], retained=None
 ) -> DataFrame:
     """Decide which candidates claim their keys first; returns the ``order`` values that win.
 
@@ -111,8 +111,9 @@ def first_claims(
     are found in rounds: a candidate that is the earliest undecided one in
     every key it holds wins, and candidates sharing a key with a winner lose.
     The first round is lazy; later rounds run only when a chain of claims is
-    left undecided, with their state checkpointed. Each round is a set of
-    aggregations and joins, so no key group is ever gathered into one task.
+    left undecided, with their state checkpointed. Each round decides at least
+    the earliest undecided candidate, so chains of any length settle. It is a
+    set of aggregations and joins, so no key group is gathered into one task.
     """
     key_names = [f"_key{i}" for i in range(len(keys))]
     cands = candidates.select(
@@ -130,7 +131,7 @@ def first_claims(
         )
     undecided = retained.keep(cands) if retained is not None else cands
     winners = None
-    for round_no in range(max_rounds):
+    while True:
         round_winners, rest = _claim_round(undecided, key_names)
         winners = round_winners if winners is None else winners.unionByName(round_winners)
         if rest.isEmpty():
@@ -140,7 +141,6 @@ def first_claims(
         ensure_checkpoint_dir(candidates.sparkSession)
         winners = winners.checkpoint()
         undecided = rest.checkpoint()
-    raise RuntimeError("key claims did not settle; raise max_rounds")
 
 
 def _claim_round(undecided: DataFrame, key_names: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -168,6 +168,22 @@ def apply_batch(
     reg_out, new_rows = planned["register"]
     pat_out, patched = planned["patch"]
     del_out = plan_deletions(changes, accounts, retained)
+    # A registration and a patch may both take an address that was free at the start: the earlier one keeps it.
+    accepted = F.col("status") == "accepted"
+    registered = reg_out.where(accepted).join(new_rows.select("id", "email"), "id").select("email", F.col("seq").alias("_r"))
+    renamed = pat_out.where(accepted).join(patched.select("id", "email"), "id").select("email", F.col("seq").alias("_p"))
+    late = _keep(retained, registered.join(renamed, "email").select(F.greatest("_r", "_p").alias("seq")))
+
+    def without_late(out: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        lost = out.join(late, "seq", "left_semi")
+        settled = lost.select(
+            "seq", "action", F.lit("rejected").alias("status"), F.lit("duplicate_email").alias("reason"),
+            F.when(F.col("action") == "patch", F.col("id")).alias("id"),
+        )
+        return out.join(late, "seq", "left_anti").unionByName(settled), rows.join(lost.select("id"), "id", "left_anti")
+
+    reg_out, new_rows = without_late(reg_out, new_rows)
+    pat_out, patched = without_late(pat_out, patched)
     removed = del_out.where(F.col("status") == "accepted").select("id")
     snap = (
         accounts.join(patched.select("id"), "id", "left_anti")
