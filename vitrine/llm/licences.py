@@ -54,26 +54,35 @@ KNOWN_TEXTS = (
     ),
 )
 
-#: Spellings that count as equal, after lower-casing: the first becomes the second.
-SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("organisation", "organization"), ("noncommercial", "non commercial"), ("merchantibility", "merchantability"), ("version", "v"))
+#: Spellings that count as equal, after lower-casing: the first becomes the second. Two spaces part two words.
+SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("organisation", "organization"), ("noncommercial", "non  commercial"), ("merchantibility", "merchantability"), ("version", "v"))
 
 #: Lines that name a copyright holder, and titles such as "The MIT License (MIT)".
 NOTICE_LINE = r"(?m)^\s*(?:(?:copyright\b|\(c\)|©)[^\n]*|(?:the )?(?:mit|isc) licen[sc]e(?: \((?:mit|isc)\))?\s*)$"
 
 
-def canonical(text: Column) -> Column:
-    """Lower case, no copyright lines, one spelling, words separated by one space, no punctuation."""
-    text = F.regexp_replace(F.lower(text), NOTICE_LINE, "")
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+def canonical_line(line: Column) -> Column:
+    """Lower case, no copyright notice, one spelling, no punctuation; every word has a space on either side."""
+    line = F.regexp_replace(F.lower(line), NOTICE_LINE, "")
+    line = F.concat(F.lit(" "), F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", "  ")), F.lit(" "))
     for other, usual in SPELLINGS:
-        text = F.regexp_replace(text, rf"\b{other}\b", usual)
-    return text
+        line = F.replace(line, F.lit(f" {other} "), F.lit(f" {usual} "))
+    return line
+
+
+def canonical_lines(text: Column) -> Column:
+    return F.transform(F.split(text, "\n"), canonical_line)
+
+
+def joined(lines: Column) -> Column:
+    """The canonical form of a whole text, from that of its lines: blank ones do not count."""
+    return F.array_join(F.filter(lines, lambda line: line != "  "), "")
 
 
 def known_digests(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_TEXTS) -> DataFrame:
     """Licence by digest: one row for each different known text."""
     texts = docs.sparkSession.createDataFrame(list(known), "license string, text string")
-    return texts.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(F.min("license").alias("license"))
+    return texts.groupBy(F.sha2(joined(canonical_lines(F.col("text"))), 256).alias("digest")).agg(F.min("license").alias("license"))
 
 
 def find_licenses(
@@ -94,11 +103,11 @@ def find_licenses(
     """
     value = F.coalesce(F.col(text), F.lit(""))
     same = F.sha2(value, 256)
-    units = docs.select(
-        same.alias("_vt_same"),
-        F.posexplode(F.concat(F.array(value), F.split(value, "\n"))).alias("unit", "passage"),
+    lines = docs.select(same.alias("_vt_same"), canonical_lines(value).alias("_vt_lines"))
+    units = lines.select(
+        "_vt_same", F.posexplode(F.concat(F.array(joined(F.col("_vt_lines"))), "_vt_lines")).alias("unit", "passage")
     )
-    digests = units.select("_vt_same", "unit", F.sha2(canonical(F.col("passage")), 256).alias("digest"))
+    digests = units.select("_vt_same", "unit", F.sha2("passage", 256).alias("digest"))
     # The known texts are a constant of this module, or a list the caller holds in memory.
     hits = digests.join(F.broadcast(known_digests(docs, known)), "digest")
     found = hits.groupBy("_vt_same").agg(
