@@ -118,3 +118,18 @@ def test_song_batch_hierarchy_and_two_keys(spark, ctx):
     snap = {r.title: r for r in batch.snapshots["songs"].collect()}
     assert (snap["N1"].playlist_genre, snap["N1"].playlist_subgenre) == ("rap", "trap")
     assert snap["N4"].id == 5 and snap["N1"].id == 4
+
+
+def test_inserts_and_renames_compete_for_keys_in_order(spark, ctx):
+    dune, emma = dict(key_title="dune", key_premiere="2021-09-15"), dict(key_title="emma", key_premiere="2020-02-21")
+    log = [
+        change(1, 1, "ann", "movies", "insert", movie(title="Nova", premiere="2022-1-1", genres=["Drama"])),
+        change(2, 3, "root", "movies", "patch", movie(title="NOVA", premiere="2022-1-1"), **dune),
+        change(3, 3, "root", "movies", "patch", movie(title=" ", overview="o"), **emma),
+        change(4, 3, "root", "movies", "patch", movie(title="Vega"), **emma),
+        change(5, 1, "ann", "movies", "insert", movie(title="vega", premiere="2020-2-21", genres=["Drama"])),
+    ]
+    batch = plan.apply_batch(make(spark, CATALOGUE_CHANGES, log), ctx, tables=("movies",))
+    assert {r.seq: r.reason for r in batch.outcomes.collect()} == {
+        1: None, 2: "duplicate_key", 3: "invalid_field", 4: None, 5: "duplicate_key"}
+    assert {(r.id, r.title) for r in batch.snapshots["movies"].collect()} == {(5, "Dune"), (9, "Vega"), (10, "Nova")}

@@ -94,6 +94,16 @@ def field_errors(table: str, insert: Column) -> Column:
     return F.array_compact(F.array(*[F.when(tests[n], F.lit(n)) for n in names]))
 
 
+def blanks_required_text(table: str) -> Column:
+    """True when a payload sets a required text to nothing but white space."""
+    test = F.lit(False)
+    for name in REQUIRED[table]:
+        if name not in LIST_FIELDS:
+            c = F.col(f"{PAYLOAD_OF[table]}.{name}")
+            test = test | (c.isNotNull() & is_blank(c))
+    return test
+
+
 def payload_errors(changes: DataFrame) -> DataFrame:
     """Attach ``bad`` (sorted failing fields) to insert and patch rows of any category."""
     insert = F.col("action") == "insert"

@@ -9,8 +9,9 @@ or ``rejected`` with the first failing reason among
     invalid_value, duplicate_key, deferred
 
 Keys and vocabularies are read from the snapshot at the start of the batch.
-Among valid inserts sharing a key the lowest seq wins; one patch per target
-is applied (the lowest valid seq, later ones are ``deferred``); several
+Inserts and renames compete for keys, and among valid ones the lowest seq
+wins; one patch per target is applied (the lowest valid seq, later ones are
+``deferred``); several
 deletes of one target remove it once and later ones are ``not_found``.
 Bad rows never raise. The next snapshot of each catalogue is computed with
 joins and written to a new folder.
@@ -32,7 +33,7 @@ from vitrine.operators.keys import KEY_COLS, find_targets, first_claims, payload
 from vitrine.operators.lookups import country_aliases, language_aliases, normalize_codes
 from vitrine.operators.ordinal import number_in_order
 from vitrine.operators.tags import unknown_tags, vocabularies
-from vitrine.operators.validation import PAYLOAD_OF, bad_date, field_errors, prune_patch_fields
+from vitrine.operators.validation import PAYLOAD_OF, bad_date, blanks_required_text, field_errors, prune_patch_fields
 from vitrine.sources.parallel import run_all
 from vitrine.sources.retained import Retained
 from vitrine.sources.schemas import CATALOGUE_SCHEMAS
@@ -73,10 +74,6 @@ def prepare(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     return attach_actor(distinct_requests(changes), accounts)
 
 
-def _given_text(c: str) -> Column:
-    return F.when(strip(c) != "", strip(c))
-
-
 def payload_values(table: str, mode: str) -> dict[str, Column]:
     """Normalised values a payload sets, per catalogue column (NULL where not set).
 
@@ -172,8 +169,8 @@ def _outcome(df: DataFrame, table: str, action: str, reason: Column, target: Col
     )
 
 
-def plan_inserts(reqs: DataFrame, table: str, ctx: CatalogueContext) -> tuple[DataFrame, DataFrame]:
-    """Outcomes of one catalogue's inserts and the accepted rows, ids assigned in seq order."""
+def check_inserts(reqs: DataFrame, table: str, ctx: CatalogueContext) -> DataFrame:
+    """One catalogue's inserts with ``_pre`` (reason to reject), the keys they claim, and ``_clash`` with stored rows."""
     p = PAYLOAD_OF[table]
     ins = reqs.where((F.col("category") == table) & (F.col("action") == "insert"))
     ins = ins.withColumn("_bad", field_errors(table, F.lit(True)))
@@ -187,15 +184,33 @@ def plan_inserts(reqs: DataFrame, table: str, ctx: CatalogueContext) -> tuple[Da
     ins = ins.withColumn("_pre", pre).select("*", *payload_key(table, p))
     ins = _stored_key_flags(ins, table, ctx)
     clash = F.col("_stored")
-    keys = [KEY_COLS]
     if table == "songs":
         ins = ins.withColumn("_sid", F.when(F.col("song.song_id").isNotNull(), strip("song.song_id")))
         ins = ins.join(_stored_song_ids(ctx, ins), "_sid", "left")
         clash = clash | F.coalesce(F.col("_sid_stored"), F.lit(False))
-        keys.append(["_sid"])
-    ins = ins.withColumn("_clash", clash).checkpoint()
-    winners = first_claims(ins.where(F.col("_pre").isNull() & ~F.col("_clash")), "seq", keys, retained=ctx.retained)
-    ins = ins.join(winners.withColumn("_win", F.lit(True)), "seq", "left")
+    return ins.withColumn("_clash", clash).checkpoint()
+
+
+def claim_keys(checked: list[DataFrame], table: str, ctx: CatalogueContext) -> DataFrame:
+    """The seqs that get the keys they claim, with ``_win``; inserts and patches compete in seq order."""
+    keys = [KEY_COLS] + ([["_sid"]] if table == "songs" else [])
+    if any("target_id" in c.columns for c in checked):
+        keys.insert(0, ["target_id"])
+    names = [name for key in keys for name in key]
+    claims = _union([
+        c.where(F.col("_pre").isNull() & ~F.col("_clash")).select(
+            "seq", *[F.col(n) if n in c.columns else F.lit(None).cast("bigint").alias(n) for n in names]
+        )
+        for c in checked
+    ])
+    return first_claims(claims, "seq", keys, retained=ctx.retained).withColumn("_win", F.lit(True))
+
+
+def accept_inserts(
+    ins: DataFrame, winners: DataFrame, table: str, ctx: CatalogueContext
+) -> tuple[DataFrame, DataFrame]:
+    """Outcomes of checked inserts and the accepted rows, ids assigned in seq order."""
+    ins = ins.join(winners, "seq", "left")
     reason = F.coalesce(F.col("_pre"), F.when(F.col("_win").isNull(), F.lit("duplicate_key")))
     ins = ctx.retained.keep(ins.withColumn("_reason", reason))
 
@@ -232,14 +247,13 @@ def plan_deletes(reqs: DataFrame, table: str, ctx: CatalogueContext) -> DataFram
     return ctx.retained.keep(_outcome(d, table, "delete", reason, target))
 
 
-def plan_patches(
-    reqs: DataFrame, table: str, ctx: CatalogueContext, deletes: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Outcomes of one catalogue's patches and the patched rows.
+def check_patches(reqs: DataFrame, table: str, ctx: CatalogueContext, deletes: DataFrame | None = None) -> DataFrame:
+    """One catalogue's patches with target, new values, ``_pre``, the keys they claim, and ``_clash``.
 
     NULL fields leave values as they are and tag lists are replaced whole.
+    Required texts can be changed but not blanked.
     A changed natural key must clash neither with another stored row nor
-    with an earlier accepted patch. When ``deletes`` (accepted delete
+    with an earlier accepted request. When ``deletes`` (accepted delete
     outcomes of the same batch) is given, a patch after the delete of its
     target is ``not_found``.
     """
@@ -249,7 +263,7 @@ def plan_patches(
     pt = find_targets(pt, cat, table)
     pt = prune_patch_fields(pt)
     pt = pt.withColumn("_bad", field_errors(table, F.lit(False)))
-    invalid_field = (F.size("_bad") > 0) | bad_date(table)
+    invalid_field = (F.size("_bad") > 0) | bad_date(table) | blanks_required_text(table)
     old = rows_with_keys(cat.withColumnRenamed("id", "target_id"), pt, ["target_id"])
     old = old.select("target_id", F.struct(F.col("target_id").alias("id"), *[c for c in cat.columns if c != "id"]).alias("_old"))
     pt = pt.join(old, "target_id", "left")
@@ -297,18 +311,20 @@ def plan_patches(
     pt = pt.select("*", *[F.when(F.col("_renamed"), c).alias(k) for c, k in zip(new_parts + pad, KEY_COLS)])
     pt = _stored_key_flags(pt, table, ctx)
     clash = F.col("_stored")
-    keys = [["target_id"], KEY_COLS]
     if table == "songs":
         sid_changed = F.col("_new_song_id").isNotNull() & ~F.col("_new_song_id").eqNullSafe(strip("_old.song_id"))
         pt = pt.withColumn("_sid", F.when(sid_changed, F.col("_new_song_id")))
         pt = pt.join(_stored_song_ids(ctx, pt), "_sid", "left")
         clash = clash | F.coalesce(F.col("_sid_stored"), F.lit(False))
-        keys.append(["_sid"])
-    pt = pt.withColumn("_clash", clash).checkpoint()
-    cands = pt.where(F.col("_pre").isNull() & ~F.col("_clash"))
-    winners = first_claims(cands, "seq", keys, retained=ctx.retained).withColumn("_win", F.lit(True))
+    return pt.withColumn("_clash", clash).checkpoint()
+
+
+def accept_patches(
+    pt: DataFrame, winners: DataFrame, table: str, ctx: CatalogueContext
+) -> tuple[DataFrame, DataFrame]:
+    """Outcomes of checked patches and the patched rows."""
     pt = pt.join(winners, "seq", "left")
-    # A losing candidate lost its key to an earlier rename, or its target to an earlier patch.
+    # A losing candidate lost its key to an earlier request, or its target to an earlier patch.
     won_targets = pt.where(F.col("_win")).select(F.col("target_id").alias("_wt"), F.col("seq").alias("_wseq"))
     pt = pt.join(won_targets, pt["target_id"] == won_targets["_wt"], "left")
     lost_target = F.coalesce(F.col("_wseq") < F.col("seq"), F.lit(False))
@@ -374,8 +390,12 @@ def apply_batch(
 
     def plan_table(table: str) -> tuple[list[DataFrame], DataFrame]:
         deletes = plan_deletes(reqs, table, ctx) if "delete" in actions else None
-        patch_out, patched = plan_patches(reqs, table, ctx, deletes) if "patch" in actions else (None, None)
-        insert_out, inserted = plan_inserts(reqs, table, ctx) if "insert" in actions else (None, None)
+        patches = check_patches(reqs, table, ctx, deletes) if "patch" in actions else None
+        inserts = check_inserts(reqs, table, ctx) if "insert" in actions else None
+        checked = [c for c in (patches, inserts) if c is not None]
+        winners = claim_keys(checked, table, ctx) if checked else None
+        patch_out, patched = accept_patches(patches, winners, table, ctx) if patches is not None else (None, None)
+        insert_out, inserted = accept_inserts(inserts, winners, table, ctx) if inserts is not None else (None, None)
         deleted_ids = deletes.where(F.col("status") == "accepted") if deletes is not None else None
         snapshot = next_snapshot(ctx.catalogues[table], deleted_ids, patched, inserted)
         return [o for o in (deletes, patch_out, insert_out) if o is not None], snapshot
