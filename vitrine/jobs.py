@@ -21,9 +21,10 @@ from vitrine.operators import search
 from vitrine.operators.actors import active_actors, attach_actor, distinct_requests, is_admin
 from vitrine.operators.catalogue import NATURAL_KEYS, catalogue_union
 from vitrine.operators.hierarchy import check_pairs, infer_genre, song_patch_checks
-from vitrine.operators.ingest import clean_catalogue, clean_catalogues
+from vitrine.operators.ingest import FEED_OF_TABLE, clean_catalogue, clean_catalogues, dropped_rows
 from vitrine.operators.keys import KEY_COLS, find_targets, key_complete, payload_key, stored_keys
 from vitrine.operators.lookups import normalize_countries, normalize_languages
+from vitrine.operators.recommend import fit_rates, held_out_error, known_rates, recommend
 from vitrine.operators.tags import canonical_payload_tags, check_tags
 from vitrine.operators.validation import (
     PAYLOAD_OF,
@@ -103,6 +104,20 @@ def ingest_books(spark: SparkSession, base_dir: str, source: str | None = None)
     return _ingest(spark, base_dir, "books", source)
 
 
+def dropped_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine of all four feeds: every row that ingestion leaves out, and why.
+
+    The rows are written with all their feed columns, one folder per feed.
+    """
+    run_dir = new_run_dir(spark, "dropped_feed_rows")
+    written = run_all({
+        t: (lambda t=t, f=f: write_and_read(spark, dropped_rows(read_table(spark, base_dir, f), t), os.path.join(run_dir, t)))
+        for t, f in FEED_OF_TABLE.items()
+    })
+    parts = [df.select(F.lit(TABLE_LABEL[t]).alias("category"), "line_no", "reason", "kept_id") for t, df in written.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
 def stored_catalogues(
     spark: SparkSession, base_dir: str, run_dir: str, tables: tuple[str, ...] = ("games", "songs", "movies", "books")
 ) -> dict[str, DataFrame]:
@@ -457,6 +472,19 @@ def change_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts
 
 
+def recommend_records(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    """Ten records for each user who has rated any: those not yet assessed with the highest expected rate.
+
+    The error on held-out rates is written beside the recommendations.
+    """
+    run_dir = new_run_dir(spark, "recommend_records")
+    assessed = read_table(spark, base_dir, "assessments")
+    rates = write_and_read(spark, known_rates(assessed), os.path.join(run_dir, "rates"))
+    write_parquet(held_out_error(rates), os.path.join(run_dir, "quality"))
+    records = catalogue_union(catalogues(spark, base_dir, catalogue_dir))
+    return write_and_read(spark, recommend(assessed, records, fit_rates(rates)), os.path.join(run_dir, "recommendations"))
+
+
 def replay_assessment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final assessments table after applying every request one at a time in seq order."""
     run_dir = new_run_dir(spark, "replay_assessments")

@@ -8,7 +8,9 @@ feed's ``line_no``, so rows dropped on the way leave gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.dates import parse_ymd, us_date_by_position
@@ -29,6 +31,75 @@ def nullify_tokens(raw: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class FeedRules:
+    """What keeps a feed row out of its catalogue; tests are never NULL.
+
+    ``keys`` are the groupings of which the first row is kept, applied in turn.
+    """
+
+    missing: Column
+    junk: Column
+    keys: list[list[Column]]
+
+
+def feed_rules(table: str) -> FeedRules:
+    """The rules of one catalogue, on its feed after ``nullify_tokens``."""
+    never = F.lit(False)
+    if table == "games":
+        premiere, overall = parse_ymd("release_date"), F.col("overall_review")
+        absent = [F.col(c).isNull() for c in ("title", "developer", "genres")]
+        return FeedRules(
+            absent[0] | absent[1] | absent[2] | premiere.isNull() | (overall.isNull() & F.col("detailed_review").isNull()),
+            F.coalesce(overall.startswith("1") | (overall == "Free to play"), never)
+            | F.coalesce(F.col("title").contains("???"), never),
+            [[F.lower("title"), premiere, F.lower(F.replace(F.col("developer"), F.lit(";"), F.lit(", ")))]],
+        )
+    if table == "movies":
+        premiere = us_date_by_position("date_x")
+        title = F.coalesce("names", F.lit(PLACEHOLDER))
+        return FeedRules(F.col("genre").isNull() | premiere.isNull(), never, [[F.lower(title), premiere]])
+    if table == "books":
+        return FeedRules(
+            F.col("book").isNull() | F.col("author").isNull(),
+            F.coalesce(F.col("genres") == "[]", never),
+            [[F.lower("book"), F.lower("author")]],
+        )
+    # Songs without a track id each form their own group.
+    names = [F.lower("track_name"), F.lower("track_artist"), F.lower("track_album_name")]
+    return FeedRules(never, never, [names, [F.col("track_id"), F.when(F.col("track_id").isNull(), F.col("line_no"))]])
+
+
+def usable_rows(raw: DataFrame, table: str) -> DataFrame:
+    """The feed rows that make up a catalogue, still with the feed's columns."""
+    rules = feed_rules(table)
+    rows = nullify_tokens(raw).where(~rules.missing & ~rules.junk)
+    for keys in rules.keys:
+        rows = keep_first(rows, keys, "line_no")
+    return rows
+
+
+def dropped_rows(raw: DataFrame, table: str) -> DataFrame:
+    """The feed rows that a catalogue leaves out, with ``reason`` and ``kept_id``.
+
+    ``reason`` is missing, junk or duplicate, the first that holds. Only
+    duplicates have a ``kept_id``: the row kept of the group in which they lost.
+    """
+    rules = feed_rules(table)
+    reason = F.when(rules.missing, F.lit("missing")).when(rules.junk, F.lit("junk"))
+    rows = nullify_tokens(raw)
+    dropped = rows.where(reason.isNotNull()).select("line_no", reason.alias("reason"), F.lit(None).cast("bigint").alias("kept_id"))
+    left = rows.where(reason.isNull())
+    for keys in rules.keys:
+        # NULLs inside a struct are equal, as they are in a grouping.
+        keyed = left.withColumn("_key", F.struct(*keys))
+        firsts = keyed.groupBy("_key").agg(F.min("line_no").alias("kept_id"))
+        placed = keyed.join(firsts, "_key").drop("_key")
+        lost = placed.where("line_no > kept_id").select("line_no", F.lit("duplicate").alias("reason"), "kept_id")
+        dropped, left = dropped.unionByName(lost), placed.where("line_no = kept_id").drop("kept_id")
+    return raw.join(dropped, "line_no")
+
+
 def _conform(df: DataFrame, table: str) -> DataFrame:
     schema = CATALOGUE_SCHEMAS[table]
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -43,38 +114,23 @@ def clean_games(raw: DataFrame, source: str = SOURCE_LABELS["games"]) -> DataFra
     Prices go from INR to EUR, ``85%`` becomes 0.85, and the first row per
     (lower title, premiere, lower developer) is kept.
     """
-    g = nullify_tokens(raw)
-    premiere = parse_ymd("release_date")
-    overall = F.col("overall_review")
-    junk = F.coalesce(overall.startswith("1") | (overall == "Free to play"), F.lit(False)) | F.coalesce(
-        F.col("title").contains("???"), F.lit(False)
-    )
-    kept = g.where(
-        (overall.isNotNull() | F.col("detailed_review").isNotNull())
-        & ~junk
-        & F.col("title").isNotNull()
-        & F.col("developer").isNotNull()
-        & F.col("genres").isNotNull()
-        & premiere.isNotNull()
-    )
-    games = kept.select(
+    games = usable_rows(raw, "games").select(
         F.col("line_no").alias("id"),
         F.col("title"),
-        premiere.alias("premiere"),
+        parse_ymd("release_date").alias("premiere"),
         F.replace(F.col("developer"), F.lit(";"), F.lit(", ")).alias("developer"),
         F.replace(F.col("publisher"), F.lit(";"), F.lit(", ")).alias("publisher"),
         split_list("genres", ";").alias("genres"),
         split_list("multiplayer_or_singleplayer", ";").alias("game_type"),
         inr_to_eur("price").alias("price_eur"),
         inr_to_eur("dc_price").alias("price_discounted_eur"),
-        overall.alias("review_overall"),
+        F.col("overall_review").alias("review_overall"),
         F.col("detailed_review").alias("review_detailed"),
         to_long("reviews").alias("reviews_number"),
         percent_to_fraction("percent_positive").alias("reviews_positive"),
         F.lit(source).alias("created_by"),
         F.lit(None).cast("string").alias("updated_by"),
     )
-    games = keep_first(games, [F.lower("title"), F.col("premiere"), F.lower("developer")], "id")
     return _conform(games, "games")
 
 
@@ -86,11 +142,7 @@ def clean_songs(raw: DataFrame, source: str = SOURCE_LABELS["songs"]) -> DataFra
     track id; only then are missing names filled with the placeholder. No
     row is dropped for NULLs.
     """
-    s = nullify_tokens(raw)
-    s = keep_first(s, [F.lower("track_name"), F.lower("track_artist"), F.lower("track_album_name")], "line_no")
-    # Rows without a track id each form their own group.
-    s = keep_first(s, [F.col("track_id"), F.when(F.col("track_id").isNull(), F.col("line_no"))], "line_no")
-    songs = s.select(
+    songs = usable_rows(raw, "songs").select(
         F.col("line_no").alias("id"),
         F.col("track_id").alias("song_id"),
         F.coalesce("track_name", F.lit(PLACEHOLDER)).alias("title"),
@@ -123,13 +175,10 @@ def clean_movies(raw: DataFrame, source: str = SOURCE_LABELS["movies"]) -> DataF
     a missing crew with the placeholder for animations, rescales the score,
     strips the language, and keeps the first row per (lower title, premiere).
     """
-    m = nullify_tokens(raw)
-    premiere = us_date_by_position("date_x")
-    kept = m.where(F.col("genre").isNotNull() & premiere.isNotNull())
-    movies = kept.select(
+    movies = usable_rows(raw, "movies").select(
         F.col("line_no").alias("id"),
         F.coalesce("names", F.lit(PLACEHOLDER)).alias("title"),
-        premiere.alias("premiere"),
+        us_date_by_position("date_x").alias("premiere"),
         rescale_score("score").alias("score"),
         F.transform(F.split("genre", ","), strip).alias("genres"),
         "overview",
@@ -144,7 +193,6 @@ def clean_movies(raw: DataFrame, source: str = SOURCE_LABELS["movies"]) -> DataF
         F.lit(source).alias("created_by"),
         F.lit(None).cast("string").alias("updated_by"),
     )
-    movies = keep_first(movies, [F.lower("title"), F.col("premiere")], "id")
     return _conform(movies, "movies")
 
 
@@ -162,13 +210,7 @@ def clean_books(raw: DataFrame, source: str = SOURCE_LABELS["books"]) -> DataFra
     the list literal of genres (NULL becomes the placeholder list), parses
     the counts, and keeps the first row per (lower title, lower author).
     """
-    b = nullify_tokens(raw)
-    kept = b.where(
-        F.col("book").isNotNull()
-        & F.col("author").isNotNull()
-        & ~F.coalesce(F.col("genres") == "[]", F.lit(False))
-    )
-    books = kept.select(
+    books = usable_rows(raw, "books").select(
         F.col("line_no").alias("id"),
         F.col("book").alias("title"),
         "author",
@@ -182,7 +224,6 @@ def clean_books(raw: DataFrame, source: str = SOURCE_LABELS["books"]) -> DataFra
         F.lit(source).alias("created_by"),
         F.lit(None).cast("string").alias("updated_by"),
     )
-    books = keep_first(books, [F.lower("title"), F.lower("author")], "id")
     return _conform(books, "books")
 
 
