@@ -1,8 +1,7 @@
 import random
 
-from vitrine.operators.asof import last_before
 from vitrine.operators.keys import first_claims
-from vitrine.operators.ordinal import number_in_order, running_max_before
+from vitrine.operators.ordinal import last_before, number_in_order, running_max_before
 
 
 def test_number_in_order_matches_sorting(spark):
@@ -13,6 +12,14 @@ def test_number_in_order_matches_sorting(spark):
     assert got == {s: 10 + i for i, s in enumerate(sorted(seqs))}
 
 
+def test_sparse_orders_of_any_size(spark):
+    rnd = random.Random(8)
+    seqs = sorted({rnd.randrange(1 << 62) for _ in range(300)} | {0, 1, 2, (1 << 63) - 1})
+    df = spark.createDataFrame([("k", s, i) for i, s in enumerate(seqs)], "k string, seq bigint, i bigint")
+    got = last_before(number_in_order(df, "seq", "n"), ["k"], "seq", "i", "prev").collect()
+    assert {r.i: (r.n, r.prev) for r in got} == {i: (i + 1, i - 1 if i else None) for i in range(len(seqs))}
+
+
 def test_running_max_before(spark):
     rnd = random.Random(3)
     data = [(s, rnd.randint(0, 1000)) for s in rnd.sample(range(0, 4000), 200)]

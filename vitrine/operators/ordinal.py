@@ -1,44 +1,62 @@
-"""Distributed numbering of rows in the order of a unique integer column.
+"""Totals over all earlier rows of an order, with windows of bounded size.
 
-The order values are cut into blocks of ``block`` consecutive values. Rows
-are counted per block (one row per non-empty block), a running total over
-those counts gives every block its offset, and rows are numbered inside
-their block by a window partitioned on the block. No window ever holds more
-than ``block`` rows, and only the per-block counts meet in one task.
+Order values are cut into blocks of ``block`` consecutive values, and blocks
+into groups. A row's total is that of the earlier rows in its block, plus that
+of the earlier blocks in its group, plus that of the earlier groups. So windows
+stay small whether the order values are dense or as sparse as timestamps, and
+whatever share of the rows one key holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Blocks in a group. Blocks and groups hold one short row each, so a window takes more of them than of rows.
+#: With blocks of 2 ** 16 values, groups are few for values that span up to 2 ** 58.
+GROUP = 1 << 21
+
+
+def total_before(
+    rows: DataFrame, keys: list[str], order: str, value: str, out: str, total: Callable, block: int, levels: int = 2
+) -> DataFrame:
+    """Attach ``out``: ``total`` (``F.sum`` or ``F.max``) of ``value`` over rows with the same keys and a lower order.
+
+    It is NULL where no earlier row has a value. ``order`` holds unique integers.
+    """
+    if not levels:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(out, total(value).over(earlier))
+    at, carry, inner = f"_block{levels}", f"_carry{levels}", f"_inner{levels}"
+    blocked = rows.withColumn(at, F.expr(f"`{order}` div {block}"))
+    blocks = blocked.groupBy(*keys, at).agg(total(value).alias("_total"))
+    carried = total_before(blocks, keys, at, "_total", carry, total, GROUP, levels - 1).select(*keys, at, carry)
+    inside = Window.partitionBy(*keys, at).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = blocked.withColumn(inner, total(value).over(inside)).join(carried, [*keys, at], "left")
+    both = F.greatest(inner, carry) if total is F.max else F.coalesce(F.col(inner) + F.col(carry), inner, carry)
+    return joined.withColumn(out, both).drop(at, carry, inner)
+
 
 def number_in_order(df: DataFrame, order: str, out: str, start: Column | int = 1, block: int = 1 << 16) -> DataFrame:
     """Attach ``out`` = start, start+1, ... following ascending ``order`` (unique integers)."""
-    blocked = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)).cast("bigint"))
-    counts = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("_blk", F.coalesce(before, F.lit(0)).alias("_before"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    inner = F.row_number().over(Window.partitionBy("_blk").orderBy(order)) - 1
-    numbered = blocked.join(offsets, "_blk").withColumn(
-        out, (start_col + F.col("_before") + inner).cast("bigint")
-    )
-    return numbered.drop("_blk", "_before")
+    counted = total_before(df.withColumn("_one", F.lit(1)), [], order, "_one", "_before", F.sum, block)
+    first = start if isinstance(start, Column) else F.lit(start)
+    return counted.withColumn(out, (first + F.coalesce("_before", F.lit(0))).cast("bigint")).drop("_one", "_before")
 
 
 def running_max_before(df: DataFrame, order: str, value: str, out: str, block: int = 1 << 16) -> DataFrame:
-    """Attach ``out``: the greatest ``value`` among rows with a lower ``order`` (NULL for the first).
+    """Attach ``out``: the greatest ``value`` among rows with a lower ``order`` (NULL for the first)."""
+    return total_before(df, [], order, value, out, F.max, block)
+
+
+def last_before(rows: DataFrame, keys: list[str], order: str, value: str, out: str, block: int = 1 << 16) -> DataFrame:
+    """Attach ``out``: the last non-NULL ``value`` of an earlier row with the same keys.
 
-    Block maxima are aggregated (one row per block), carried across blocks by
-    a window over that small table, and finished inside each block by a
-    window of at most ``block`` rows.
+    ``value`` is NULL on rows that set nothing. With it, requests can be
+    replayed one at a time: each needs what the latest earlier request set.
     """
-    blocked = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)).cast("bigint"))
-    maxima = blocked.groupBy("_blk").agg(F.max(value).alias("_bmax"))
-    carry = maxima.select(
-        "_blk", F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")
-    )
-    inner = F.max(value).over(Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
-    joined = blocked.withColumn("_inner", inner).join(carry, "_blk")
-    return joined.withColumn(out, F.greatest("_inner", "_carry")).drop("_blk", "_inner", "_carry")
+    given = F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("at"), F.col(value).alias("value")))
+    latest = total_before(rows.withColumn("_set_at", given), keys, order, "_set_at", "_latest", F.max, block)
+    return latest.withColumn(out, F.col("_latest.value")).drop("_set_at", "_latest")
