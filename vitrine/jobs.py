@@ -44,9 +44,10 @@ from vitrine.plans import account_changes as accounts_plan
 from vitrine.plans import assessment_changes as assess_plan
 from vitrine.plans import catalogue_changes as catalogue_plan
 from vitrine.plans.assessment_replay import replay as replay_assessments
+from vitrine.plans.initial_load import read_current
 from vitrine.sources.parallel import run_all
 from vitrine.sources.retained import Retained
-from vitrine.sources.sinks import json_lines, write_and_read, write_parquet
+from vitrine.sources.sinks import json_lines, new_version_path, write_and_read, write_parquet
 from vitrine.sources.tables import read_table
 from vitrine.sources.workspace import new_run_dir
 from vitrine.streaming.request_log import append_new, ordered_log, read_log
@@ -61,8 +62,6 @@ def catalogue(spark: SparkSession, base_dir: str, table: str, catalogue_dir: str
     Reading a stored version lets filters and column pruning reach the Parquet scan.
     """
     if catalogue_dir:
-        from vitrine.plans.initial_load import read_current
-
         current = read_current(spark, catalogue_dir, table)
         if current is None:
             raise FileNotFoundError(f"no committed {table} version under {catalogue_dir}")
@@ -76,6 +75,17 @@ def catalogues(spark: SparkSession, base_dir: str, catalogue_dir: str | None = N
     return clean_catalogues(spark, base_dir)
 
 
+def stored_table(spark: SparkSession, base_dir: str, table: str, catalogue_dir: str | None = None) -> DataFrame:
+    """Accounts or assessments as the last change batch left them under ``catalogue_dir``, else those in ``base_dir``."""
+    current = read_current(spark, catalogue_dir, table) if catalogue_dir else None
+    return read_table(spark, base_dir, table) if current is None else current
+
+
+def next_path(run_dir: str, table: str, catalogue_dir: str | None) -> str:
+    """Where a batch writes the next state of a table: a new version under ``catalogue_dir``, or its own folder."""
+    return new_version_path(os.path.join(catalogue_dir, table)) if catalogue_dir else os.path.join(run_dir, "next", table)
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -204,9 +214,9 @@ def recase_text(spark: SparkSession, base_dir: str, mode: str | None = None) ->
     return search.recase_column(feed, "line_no", "developer", mode)
 
 
-def catalogue_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+def catalogue_key_audit(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
     """Groups of catalogue rows sharing a stripped, case-folded natural key (songs also a song_id)."""
-    cats = clean_catalogues(spark, base_dir)
+    cats = catalogues(spark, base_dir, catalogue_dir)
     parts = []
     for table in ("movies", "games", "songs", "books"):
         n = len(NATURAL_KEYS[table])
@@ -261,8 +271,8 @@ def canonical_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return canonical_payload_tags(_catalogue_requests(spark, base_dir))
 
 
-def check_tags_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return check_tags(_catalogue_requests(spark, base_dir), clean_catalogues(spark, base_dir))
+def check_tags_job(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    return check_tags(_catalogue_requests(spark, base_dir), catalogues(spark, base_dir, catalogue_dir))
 
 
 def _song_inserts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,21 +281,21 @@ def _song_inserts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def infer_song_genre(spark: SparkSession, base_dir: str) -> DataFrame:
-    songs = clean_catalogue(spark, base_dir, "songs")
+def infer_song_genre(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    songs = catalogue(spark, base_dir, "songs", catalogue_dir)
     reqs = _song_inserts(spark, base_dir)
     return infer_genre(reqs, songs, F.col("song.playlist_genre"), F.col("song.playlist_subgenre")).select("seq", "genre")
 
 
-def check_song_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
-    songs = clean_catalogue(spark, base_dir, "songs")
+def check_song_hierarchy(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    songs = catalogue(spark, base_dir, "songs", catalogue_dir)
     checked = check_pairs(_song_inserts(spark, base_dir), songs, F.col("song.playlist_genre"), F.col("song.playlist_subgenre"))
     return checked.select("seq", F.col("hier_ok").alias("ok"), F.col("hier_reason").alias("reason"))
 
 
-def validate_hierarchy_patch(spark: SparkSession, base_dir: str) -> DataFrame:
+def validate_hierarchy_patch(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
     """Song patches checked against their target's old genre and subgenre."""
-    return song_patch_checks(_catalogue_requests(spark, base_dir), clean_catalogue(spark, base_dir, "songs"))
+    return song_patch_checks(_catalogue_requests(spark, base_dir), catalogue(spark, base_dir, "songs", catalogue_dir))
 
 
 def normalize_countries_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -300,10 +310,10 @@ def normalize_languages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("seq", "language", F.col("language_ok").alias("ok"))
 
 
-def key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+def key_conflicts(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
     """Inserts whose natural key is stored ('table') or held by a lower-seq insert ('batch')."""
     reqs = _catalogue_requests(spark, base_dir).where((F.col("action") == "insert") & has_payload())
-    cats = clean_catalogues(spark, base_dir)
+    cats = catalogues(spark, base_dir, catalogue_dir)
     parts = []
     for table, p in PAYLOAD_OF.items():
         scoped = reqs.where(F.col("category") == table).select("seq", "category", *payload_key(table, p))
@@ -323,14 +333,14 @@ def key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("seq", conflict.alias("conflict"))
 
 
-def authorize_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+def authorize_changes(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
     """Patches and deletes that find their target: may the actor change it?"""
     reqs = attach_actor(
         _catalogue_requests(spark, base_dir).where(F.col("action").isin("patch", "delete")),
-        read_table(spark, base_dir, "accounts"),
+        stored_table(spark, base_dir, "accounts", catalogue_dir),
         active_only=False,
     )
-    cats = clean_catalogues(spark, base_dir)
+    cats = catalogues(spark, base_dir, catalogue_dir)
     parts = []
     for table in PAYLOAD_OF:
         found = find_targets(reqs.where(F.col("category") == table), cats[table], table).where(
@@ -348,115 +358,152 @@ def authorize_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _catalogue_context(
-    spark: SparkSession, base_dir: str, run_dir: str, tables: tuple[str, ...]
+    spark: SparkSession, base_dir: str, run_dir: str, tables: tuple[str, ...], catalogue_dir: str | None = None
 ) -> catalogue_plan.CatalogueContext:
+    start = (
+        {t: catalogue(spark, base_dir, t, catalogue_dir) for t in tables}
+        if catalogue_dir
+        else stored_catalogues(spark, base_dir, run_dir, tables)
+    )
     return catalogue_plan.CatalogueContext(
-        stored_catalogues(spark, base_dir, run_dir, tables),
-        read_table(spark, base_dir, "accounts"),
+        start,
+        stored_table(spark, base_dir, "accounts", catalogue_dir),
         read_table(spark, base_dir, "countries"),
         read_table(spark, base_dir, "languages"),
     )
 
 
 def run_catalogue_batch(
-    spark: SparkSession, base_dir: str, job: str, actions: tuple[str, ...], tables: tuple[str, ...]
+    spark: SparkSession, base_dir: str, job: str, actions: tuple[str, ...], tables: tuple[str, ...],
+    catalogue_dir: str | None = None,
 ) -> DataFrame:
-    """Apply a catalogue change log; write next snapshots and outcomes; return the outcomes."""
+    """Apply a catalogue change log; write next snapshots and outcomes; return the outcomes.
+
+    With ``catalogue_dir`` a batch starts from the newest versions there and
+    publishes the next ones, so batches build on each other; patches that one
+    batch defers are taken up by the next. Without it the feeds are the start.
+    """
     run_dir = new_run_dir(spark, job)
-    ctx = _catalogue_context(spark, base_dir, run_dir, tables)
-    batch = catalogue_plan.apply_batch(read_table(spark, base_dir, "catalogue_changes"), ctx, actions, tables)
-    writes = {t: (lambda t=t: write_parquet(batch.snapshots[t], os.path.join(run_dir, "next", t))) for t in tables}
-    writes["outcomes"] = lambda: write_and_read(spark, batch.outcomes, os.path.join(run_dir, "outcomes"))
-    outcomes = run_all(writes, max_workers=5)["outcomes"]
-    ctx.retained.release()
+    changes = read_table(spark, base_dir, "catalogue_changes")
+    waiting = read_current(spark, catalogue_dir, "catalogue_changes") if catalogue_dir else None
+    if waiting is not None:
+        changes = changes.unionByName(waiting)
+    ctx = _catalogue_context(spark, base_dir, run_dir, tables, catalogue_dir)
+    with ctx.retained:
+        batch = catalogue_plan.apply_batch(changes, ctx, actions, tables)
+        writes = {t: (lambda t=t: write_parquet(batch.snapshots[t], next_path(run_dir, t, catalogue_dir))) for t in tables}
+        writes["outcomes"] = lambda: write_and_read(spark, batch.outcomes, os.path.join(run_dir, "outcomes"))
+        outcomes = run_all(writes, max_workers=5)["outcomes"]
+    if catalogue_dir:
+        deferred = outcomes.where("reason = 'deferred'").select("seq")
+        write_parquet(changes.join(deferred, "seq", "left_semi"), next_path(run_dir, "catalogue_changes", catalogue_dir))
     return outcomes
 
 
-def _inserts(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    out = run_catalogue_batch(spark, base_dir, f"insert_{table}", ("insert",), (table,))
+def _inserts(spark: SparkSession, base_dir: str, table: str, catalogue_dir: str | None) -> DataFrame:
+    out = run_catalogue_batch(spark, base_dir, f"insert_{table}", ("insert",), (table,), catalogue_dir)
     return out.select("seq", "status", "reason")
 
 
-def insert_movies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _inserts(spark, base_dir, "movies")
+def insert_movies(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    return _inserts(spark, base_dir, "movies", catalogue_dir)
 
 
-def insert_games(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _inserts(spark, base_dir, "games")
+def insert_games(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    return _inserts(spark, base_dir, "games", catalogue_dir)
 
 
-def insert_songs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _inserts(spark, base_dir, "songs")
+def insert_songs(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    return _inserts(spark, base_dir, "songs", catalogue_dir)
 
 
-def insert_books(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _inserts(spark, base_dir, "books")
+def insert_books(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    return _inserts(spark, base_dir, "books", catalogue_dir)
 
 
-def patch_catalogue_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = run_catalogue_batch(spark, base_dir, "patch_catalogue", ("patch",), tuple(catalogue_plan.TABLES))
+def patch_catalogue_records(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    out = run_catalogue_batch(spark, base_dir, "patch_catalogue", ("patch",), tuple(catalogue_plan.TABLES), catalogue_dir)
     return out.select("seq", "category", "status", "reason", "target_id")
 
 
-def delete_catalogue_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = run_catalogue_batch(spark, base_dir, "delete_catalogue", ("delete",), tuple(catalogue_plan.TABLES))
+def delete_catalogue_records(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    out = run_catalogue_batch(spark, base_dir, "delete_catalogue", ("delete",), tuple(catalogue_plan.TABLES), catalogue_dir)
     return out.select("seq", "status", "reason", "target_id")
 
 
-def apply_catalogue_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+def apply_catalogue_changes(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
     return run_catalogue_batch(
-        spark, base_dir, "apply_catalogue", ("insert", "patch", "delete"), tuple(catalogue_plan.TABLES)
+        spark, base_dir, "apply_catalogue", ("insert", "patch", "delete"), tuple(catalogue_plan.TABLES), catalogue_dir
     )
 
 
 # ---------------------------------------------------------------- assessments
 
 
-def _assessment_context(spark: SparkSession, base_dir: str, run_dir: str) -> assess_plan.AssessmentContext:
+def _assessment_context(
+    spark: SparkSession, base_dir: str, run_dir: str, catalogue_dir: str | None = None
+) -> assess_plan.AssessmentContext:
     """Stored assessments and accounts, and the records of the four catalogues stored as one union."""
-    union = catalogue_union(clean_catalogues(spark, base_dir))
+    union = catalogue_union(catalogues(spark, base_dir, catalogue_dir))
     records = write_and_read(spark, union, os.path.join(run_dir, "start", "records"))
     return assess_plan.AssessmentContext(
-        read_table(spark, base_dir, "assessments"),
-        read_table(spark, base_dir, "accounts"),
+        stored_table(spark, base_dir, "assessments", catalogue_dir),
+        stored_table(spark, base_dir, "accounts", catalogue_dir),
         {"union": records},
     )
 
 
 def run_assessment_batch(
-    spark: SparkSession, base_dir: str, job: str, actions: tuple[str, ...], batch_time: datetime | None = None
+    spark: SparkSession, base_dir: str, job: str, actions: tuple[str, ...], batch_time: datetime | None = None,
+    catalogue_dir: str | None = None,
 ) -> DataFrame:
-    """Apply an assessment change log. Changed rows are stamped with ``batch_time``, by default the latest arrival."""
+    """Apply an assessment change log. Changed rows are stamped with ``batch_time``, by default the latest arrival.
+
+    With ``catalogue_dir`` the batch builds on the newest versions there and publishes the next assessments.
+    """
     run_dir = new_run_dir(spark, job)
-    ctx = _assessment_context(spark, base_dir, run_dir)
+    ctx = _assessment_context(spark, base_dir, run_dir, catalogue_dir)
     ctx.batch_time = F.lit(batch_time) if batch_time else None
-    batch = assess_plan.apply_batch(read_table(spark, base_dir, "assessment_changes"), ctx, actions)
-    outcomes = write_and_read(spark, batch.outcomes, os.path.join(run_dir, "outcomes"))
-    write_parquet(batch.snapshot, os.path.join(run_dir, "next", "assessments"))
-    ctx.retained.release()
+    with ctx.retained:
+        batch = assess_plan.apply_batch(read_table(spark, base_dir, "assessment_changes"), ctx, actions)
+        outcomes = write_and_read(spark, batch.outcomes, os.path.join(run_dir, "outcomes"))
+        write_parquet(batch.snapshot, next_path(run_dir, "assessments", catalogue_dir))
     return outcomes
 
 
-def insert_assessments(spark: SparkSession, base_dir: str, batch_time: datetime | None = None) -> DataFrame:
-    return run_assessment_batch(spark, base_dir, "insert_assessments", ("insert",), batch_time).select("seq", "status", "reason")
+def insert_assessments(
+    spark: SparkSession, base_dir: str, batch_time: datetime | None = None, catalogue_dir: str | None = None
+) -> DataFrame:
+    return run_assessment_batch(spark, base_dir, "insert_assessments", ("insert",), batch_time, catalogue_dir).select("seq", "status", "reason")
 
 
-def patch_assessments(spark: SparkSession, base_dir: str, batch_time: datetime | None = None) -> DataFrame:
-    return run_assessment_batch(spark, base_dir, "patch_assessments", ("patch",), batch_time).select("seq", "status", "reason")
+def patch_assessments(
+    spark: SparkSession, base_dir: str, batch_time: datetime | None = None, catalogue_dir: str | None = None
+) -> DataFrame:
+    return run_assessment_batch(spark, base_dir, "patch_assessments", ("patch",), batch_time, catalogue_dir).select("seq", "status", "reason")
 
 
-def delete_assessments(spark: SparkSession, base_dir: str, batch_time: datetime | None = None) -> DataFrame:
-    return run_assessment_batch(spark, base_dir, "delete_assessments", ("delete",), batch_time).select("seq", "status", "reason")
+def delete_assessments(
+    spark: SparkSession, base_dir: str, batch_time: datetime | None = None, catalogue_dir: str | None = None
+) -> DataFrame:
+    return run_assessment_batch(spark, base_dir, "delete_assessments", ("delete",), batch_time, catalogue_dir).select("seq", "status", "reason")
 
 
-def apply_assessment_changes(spark: SparkSession, base_dir: str, batch_time: datetime | None = None) -> DataFrame:
-    return run_assessment_batch(spark, base_dir, "apply_assessments", ("insert", "patch", "delete"), batch_time)
+def apply_assessment_changes(
+    spark: SparkSession, base_dir: str, batch_time: datetime | None = None, catalogue_dir: str | None = None
+) -> DataFrame:
+    return run_assessment_batch(spark, base_dir, "apply_assessments", ("insert", "patch", "delete"), batch_time, catalogue_dir)
 
 
 def change_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per (action, reason) when inserts, patches and deletes are each decided on the start snapshot."""
     run_dir = new_run_dir(spark, "change_outcome_counts")
     ctx = _assessment_context(spark, base_dir, run_dir)
+    with ctx.retained:
+        return write_and_read(spark, _outcome_counts(spark, base_dir, ctx), os.path.join(run_dir, "counts"))
+
+
+def _outcome_counts(spark: SparkSession, base_dir: str, ctx: assess_plan.AssessmentContext) -> DataFrame:
     reqs = assess_plan.prepare(read_table(spark, base_dir, "assessment_changes"), ctx)
     ins, _ = assess_plan.plan_inserts(reqs, ctx)
     pat, _ = assess_plan.plan_patches(reqs, ctx)
@@ -467,9 +514,7 @@ def change_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         "seq", "action", F.lit("rejected").alias("status"), F.lit("invalid_field").alias("reason"),
         F.lit(None).cast("bigint").alias("id"),
     )
-    counts = write_and_read(spark, assess_plan.outcome_counts(outcomes.unionByName(other)), os.path.join(run_dir, "counts"))
-    ctx.retained.release()
-    return counts
+    return assess_plan.outcome_counts(outcomes.unionByName(other))
 
 
 def recommend_records(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
@@ -489,11 +534,10 @@ def replay_assessment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final assessments table after applying every request one at a time in seq order."""
     run_dir = new_run_dir(spark, "replay_assessments")
     ctx = _assessment_context(spark, base_dir, run_dir)
-    result = replay_assessments(read_table(spark, base_dir, "assessment_changes"), ctx)
-    write_parquet(result.outcomes, os.path.join(run_dir, "outcomes"))
-    table = write_and_read(spark, result.table, os.path.join(run_dir, "next", "assessments"))
-    ctx.retained.release()
-    return table
+    with ctx.retained:
+        result = replay_assessments(read_table(spark, base_dir, "assessment_changes"), ctx)
+        write_parquet(result.outcomes, os.path.join(run_dir, "outcomes"))
+        return write_and_read(spark, result.table, os.path.join(run_dir, "next", "assessments"))
 
 
 def dedupe_change_requests(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
@@ -586,44 +630,55 @@ def search_assessments(spark: SparkSession, base_dir: str, username: str | None
 # ---------------------------------------------------------------- accounts
 
 
-def _run_accounts(spark: SparkSession, base_dir: str, job: str, which: str) -> DataFrame:
+def _run_accounts(
+    spark: SparkSession, base_dir: str, job: str, which: str, batch_time: datetime | None, catalogue_dir: str | None
+) -> DataFrame:
+    """Apply an account change log; ``batch_time`` and ``catalogue_dir`` are those of ``run_assessment_batch``."""
     run_dir = new_run_dir(spark, job)
     changes = read_table(spark, base_dir, "account_changes")
-    accounts = read_table(spark, base_dir, "accounts")
-    retained = Retained()
-    if which == "register":
-        out, rows = accounts_plan.plan_registrations(changes, accounts, retained=retained)
-        snap = accounts.unionByName(rows)
-    elif which == "patch":
-        out, rows = accounts_plan.plan_profile_patches(changes, accounts, retained=retained)
-        snap = accounts.join(rows.select("id"), "id", "left_anti").unionByName(rows)
-    elif which == "delete":
-        out = accounts_plan.plan_deletions(changes, accounts, retained)
-        snap = accounts.join(out.where(F.col("status") == "accepted").select("id"), "id", "left_anti")
-    else:
-        batch = accounts_plan.apply_batch(changes, accounts, retained=retained)
-        out, snap = batch.outcomes, batch.snapshot
-    outcomes = write_and_read(spark, out, os.path.join(run_dir, "outcomes"))
-    write_parquet(snap, os.path.join(run_dir, "next", "accounts"))
-    retained.release()
+    accounts = stored_table(spark, base_dir, "accounts", catalogue_dir)
+    when = F.lit(batch_time) if batch_time else None
+    with Retained() as retained:
+        if which == "register":
+            out, rows = accounts_plan.plan_registrations(changes, accounts, when, retained)
+            snap = accounts.unionByName(rows)
+        elif which == "patch":
+            out, rows = accounts_plan.plan_profile_patches(changes, accounts, when, retained)
+            snap = accounts.join(rows.select("id"), "id", "left_anti").unionByName(rows)
+        elif which == "delete":
+            out = accounts_plan.plan_deletions(changes, accounts, retained)
+            snap = accounts.join(out.where(F.col("status") == "accepted").select("id"), "id", "left_anti")
+        else:
+            batch = accounts_plan.apply_batch(changes, accounts, when, retained)
+            out, snap = batch.outcomes, batch.snapshot
+        outcomes = write_and_read(spark, out, os.path.join(run_dir, "outcomes"))
+        write_parquet(snap, next_path(run_dir, "accounts", catalogue_dir))
     return outcomes
 
 
-def import_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_accounts(spark, base_dir, "import_accounts", "register").select("seq", "status", "reason")
+def import_accounts(
+    spark: SparkSession, base_dir: str, batch_time: datetime | None = None, catalogue_dir: str | None = None
+) -> DataFrame:
+    return _run_accounts(spark, base_dir, "import_accounts", "register", batch_time, catalogue_dir).select("seq", "status", "reason")
 
 
-def patch_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_accounts(spark, base_dir, "patch_accounts", "patch").select("seq", "status", "reason")
+def patch_accounts(
+    spark: SparkSession, base_dir: str, batch_time: datetime | None = None, catalogue_dir: str | None = None
+) -> DataFrame:
+    return _run_accounts(spark, base_dir, "patch_accounts", "patch", batch_time, catalogue_dir).select("seq", "status", "reason")
 
 
-def delete_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = _run_accounts(spark, base_dir, "delete_accounts", "delete")
+def delete_accounts(
+    spark: SparkSession, base_dir: str, batch_time: datetime | None = None, catalogue_dir: str | None = None
+) -> DataFrame:
+    out = _run_accounts(spark, base_dir, "delete_accounts", "delete", batch_time, catalogue_dir)
     return out.select("seq", "status", "reason", F.col("id").alias("removed_id"))
 
 
-def apply_account_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run_accounts(spark, base_dir, "apply_accounts", "all")
+def apply_account_changes(
+    spark: SparkSession, base_dir: str, batch_time: datetime | None = None, catalogue_dir: str | None = None
+) -> DataFrame:
+    return _run_accounts(spark, base_dir, "apply_accounts", "all", batch_time, catalogue_dir)
 
 
 def validate_account_fields(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.ingest import clean_catalogue
-from vitrine.sources.schemas import CATALOGUE_SCHEMAS
+from vitrine.sources.schemas import CATALOGUE_SCHEMAS, TABLE_SCHEMAS
 from vitrine.sources.sinks import current_version, new_version_path, write_parquet
 
 LOAD_ORDER = ["games", "songs", "movies", "books"]
 
 
 def read_current(spark: SparkSession, catalogue_root: str, table: str) -> DataFrame | None:
-    """The newest committed version of a catalogue, or None when there is none."""
+    """The newest committed version of a catalogue or another stored table, or None when there is none."""
     path = current_version(spark, os.path.join(catalogue_root, table))
-    return None if path is None else spark.read.schema(CATALOGUE_SCHEMAS[table]).parquet(path)
+    return None if path is None else spark.read.schema((CATALOGUE_SCHEMAS | TABLE_SCHEMAS)[table]).parquet(path)
 
 
 def initial_load(

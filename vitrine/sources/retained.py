@@ -27,6 +27,12 @@ class Retained:
             self._frames.append(kept)
         return kept
 
+    def __enter__(self) -> Retained:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release()
+
     def release(self) -> None:
         with self._lock:
             frames, self._frames = self._frames, []
