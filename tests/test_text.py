@@ -19,7 +19,7 @@ def test_default_recasing_keeps_capital_words(spark, text, expected):
 
 @pytest.mark.parametrize(
     "mode,text,expected",
-    [("upper", "a b", "A B"), ("lower", "A  B", "a b"), ("capitalize", "hello WORLD", "Hello world"),
+    [("upper", "a b", "A B"), ("lower", "A  B", "a b"), ("capitalize", "hello WORLD-wide", "Hello World-wide"),
      ("title", "they're multi-player", "They'Re Multi-Player"), ("other", "UHF radio", "UHF Radio")],
 )
 def test_recasing_modes(spark, mode, text, expected):

@@ -67,8 +67,8 @@ def recase(c: Column | str, mode: str | None = None) -> Column:
     """Re-case a text after collapsing white space.
 
     ``upper`` and ``lower`` change the whole text, ``capitalize`` upper-cases
-    the first character and lower-cases the rest, ``title`` capitalises each
-    run of letters. Any other mode keeps all-capital words (``RPG``,
+    each word's first character and lower-cases the rest, ``title`` capitalises
+    each run of letters. Any other mode keeps all-capital words (``RPG``,
     ``TV``) and capitalises the others (``Multi-player``).
     """
     t = collapse(c)
@@ -76,11 +76,9 @@ def recase(c: Column | str, mode: str | None = None) -> Column:
         return F.upper(t)
     if mode == "lower":
         return F.lower(t)
-    if mode == "capitalize":
-        return _capitalize(t)
     if mode == "title":
         return _title_runs(t)
-    return F.array_join(F.transform(F.split(t, " "), _smart_word), " ")
+    return F.array_join(F.transform(F.split(t, " "), _capitalize if mode == "capitalize" else _smart_word), " ")
 
 
 def canonical_tags(c: Column | str, mode: str | None = None) -> Column:

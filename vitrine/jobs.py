@@ -241,8 +241,8 @@ TABLE_LABEL = {"movies": "Movies", "games": "Games", "songs": "Songs", "books":
 # ---------------------------------------------------------------- change-log checks
 
 
-def _catalogue_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct_requests(read_table(spark, base_dir, "catalogue_changes"))
+def _catalogue_requests(spark: SparkSession, base_dir: str, log: str = "catalogue_changes") -> DataFrame:
+    return distinct_requests(read_table(spark, base_dir, log))
 
 
 def active_actors_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -333,10 +333,12 @@ def key_conflicts(spark: SparkSession, base_dir: str, catalogue_dir: str | None
     return out.select("seq", conflict.alias("conflict"))
 
 
-def authorize_changes(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+def authorize_changes(
+    spark: SparkSession, base_dir: str, catalogue_dir: str | None = None, log: str = "catalogue_edits"
+) -> DataFrame:
     """Patches and deletes that find their target: may the actor change it?"""
     reqs = attach_actor(
-        _catalogue_requests(spark, base_dir).where(F.col("action").isin("patch", "delete")),
+        _catalogue_requests(spark, base_dir, log).where(F.col("action").isin("patch", "delete")),
         stored_table(spark, base_dir, "accounts", catalogue_dir),
         active_only=False,
     )
@@ -375,7 +377,7 @@ def _catalogue_context(
 
 def run_catalogue_batch(
     spark: SparkSession, base_dir: str, job: str, actions: tuple[str, ...], tables: tuple[str, ...],
-    catalogue_dir: str | None = None,
+    catalogue_dir: str | None = None, log: str = "catalogue_changes",
 ) -> DataFrame:
     """Apply a catalogue change log; write next snapshots and outcomes; return the outcomes.
 
@@ -384,8 +386,8 @@ def run_catalogue_batch(
     batch defers are taken up by the next. Without it the feeds are the start.
     """
     run_dir = new_run_dir(spark, job)
-    changes = read_table(spark, base_dir, "catalogue_changes")
-    waiting = read_current(spark, catalogue_dir, "catalogue_changes") if catalogue_dir else None
+    changes = read_table(spark, base_dir, log)
+    waiting = read_current(spark, catalogue_dir, log) if catalogue_dir else None
     if waiting is not None:
         changes = changes.unionByName(waiting)
     ctx = _catalogue_context(spark, base_dir, run_dir, tables, catalogue_dir)
@@ -396,7 +398,7 @@ def run_catalogue_batch(
         outcomes = run_all(writes, max_workers=5)["outcomes"]
     if catalogue_dir:
         deferred = outcomes.where("reason = 'deferred'").select("seq")
-        write_parquet(changes.join(deferred, "seq", "left_semi"), next_path(run_dir, "catalogue_changes", catalogue_dir))
+        write_parquet(changes.join(deferred, "seq", "left_semi"), next_path(run_dir, log, catalogue_dir))
     return outcomes
 
 
@@ -426,8 +428,11 @@ def patch_catalogue_records(spark: SparkSession, base_dir: str, catalogue_dir: s
     return out.select("seq", "category", "status", "reason", "target_id")
 
 
-def delete_catalogue_records(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
-    out = run_catalogue_batch(spark, base_dir, "delete_catalogue", ("delete",), tuple(catalogue_plan.TABLES), catalogue_dir)
+def delete_catalogue_records(
+    spark: SparkSession, base_dir: str, catalogue_dir: str | None = None, log: str = "catalogue_edits"
+) -> DataFrame:
+    """Apply the deletes of a log; its other requests are left alone."""
+    out = run_catalogue_batch(spark, base_dir, "delete_catalogue", ("delete",), tuple(catalogue_plan.TABLES), catalogue_dir, log)
     return out.select("seq", "status", "reason", "target_id")
 
 

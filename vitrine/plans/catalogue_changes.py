@@ -234,16 +234,16 @@ def plan_deletes(reqs: DataFrame, table: str, ctx: CatalogueContext) -> DataFram
     d = reqs.where((F.col("category") == table) & (F.col("action") == "delete"))
     d = find_targets(d, ctx.catalogues[table], table)
     allowed = is_admin() | F.coalesce(F.col("actor") == F.col("target_author"), F.lit(False))
-    pre = (
+    # The first request that may delete a row does; whoever asks for it later finds nothing.
+    deleting = F.col("known") & allowed & F.col("target_id").isNotNull()
+    firsts = d.where(deleting).groupBy("target_id").agg(F.min("seq").alias("_first"))
+    d = d.join(firsts, "target_id", "left")
+    reason = (
         F.when(~F.col("known"), F.lit("unknown_actor"))
-        .when(F.col("target_id").isNull(), F.lit("not_found"))
+        .when(F.col("target_id").isNull() | (F.col("seq") > F.col("_first")), F.lit("not_found"))
         .when(~allowed, F.lit("forbidden"))
     )
-    d = d.withColumn("_pre", pre)
-    firsts = d.where(F.col("_pre").isNull()).groupBy("target_id").agg(F.min("seq").alias("_first"))
-    d = d.join(firsts, "target_id", "left")
-    reason = F.coalesce(F.col("_pre"), F.when(F.col("seq") != F.col("_first"), F.lit("not_found")))
-    target = F.when(F.coalesce(reason, F.lit("")) != "not_found", F.col("target_id"))
+    target = F.when(reason.isNull() | (reason == "forbidden"), F.col("target_id"))
     return ctx.retained.keep(_outcome(d, table, "delete", reason, target))
 
 

@@ -142,6 +142,7 @@ TABLE_SCHEMAS = {
     "accounts": ACCOUNTS,
     "assessments": ASSESSMENTS,
     "catalogue_changes": CATALOGUE_CHANGES,
+    "catalogue_edits": CATALOGUE_CHANGES,
     "assessment_changes": ASSESSMENT_CHANGES,
     "account_changes": ACCOUNT_CHANGES,
     "countries": COUNTRIES,
