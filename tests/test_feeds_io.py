@@ -38,6 +38,25 @@ def test_initial_load_guards_each_table(spark, sf001):
     assert second == {k: ("skipped", n) for k, (_, n) in first.items()}
 
 
+def test_songs_come_back_when_their_rival_loses(spark):
+    from vitrine.operators.ingest import clean_songs
+    from vitrine.sources.schemas import FEED_SCHEMAS
+    from vitrine.streaming.feed_ingest import merge_batch
+
+    # Made-up tracks: row 3 beats row 5 by track id, until row 1 beats row 3 by name.
+    names = FEED_SCHEMAS["song_feed"].fieldNames()
+    tracks = [(5, "t1", "Dune Walk"), (3, "t1", "Salt"), (1, "t2", "SALT"), (7, "t2", "Fern"), (8, None, None)]
+    rows = [tuple({"line_no": n, "track_id": t, "track_name": title}.get(c) for c in names) for n, t, title in tracks]
+    root = new_run_dir(spark, "test_song_merge")
+    kept = []
+    for part in (rows[:2], rows[2:3], rows[3:], rows[3:]):
+        merge_batch(spark, spark.createDataFrame(part, FEED_SCHEMAS["song_feed"]), "songs", root)
+        kept.append(sorted(r.id for r in read_current(spark, root, "songs").collect()))
+    assert kept == [[3], [1, 5], [1, 5, 8], [1, 5, 8]]
+    whole = clean_songs(spark.createDataFrame(rows, FEED_SCHEMAS["song_feed"]))
+    assert sorted(map(tuple, read_current(spark, root, "songs").collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
 def test_streamed_ingest_equals_batch(spark, sf001):
     run = new_run_dir(spark, "test_stream_ingest")
     landing, root, ckpt = (os.path.join(run, d) for d in ("landing", "catalogues", "checkpoint"))

@@ -43,6 +43,7 @@ from vitrine.operators.vocabulary import genre_hierarchy, subgenres_of, tag_voca
 from vitrine.plans import account_changes as accounts_plan
 from vitrine.plans import assessment_changes as assess_plan
 from vitrine.plans import catalogue_changes as catalogue_plan
+from vitrine.plans.account_replay import replay as replay_accounts
 from vitrine.plans.assessment_replay import replay as replay_assessments
 from vitrine.plans.initial_load import read_current
 from vitrine.sources.parallel import run_all
@@ -686,6 +687,20 @@ def apply_account_changes(
     return _run_accounts(spark, base_dir, "apply_accounts", "all", batch_time, catalogue_dir)
 
 
+def replay_account_changes(
+    spark: SparkSession, base_dir: str, batch_time: datetime = datetime(2027, 1, 1), catalogue_dir: str | None = None
+) -> DataFrame:
+    """Final accounts after applying every request one at a time in seq order, without their password hashes."""
+    run_dir = new_run_dir(spark, "replay_accounts")
+    accounts = stored_table(spark, base_dir, "accounts", catalogue_dir)
+    when = F.lit(batch_time.isoformat(sep=" ")).cast("timestamp_ntz")
+    result = replay_accounts(read_table(spark, base_dir, "account_changes"), accounts, when, os.path.join(run_dir, "work"))
+    write_parquet(result.outcomes, os.path.join(run_dir, "outcomes"))
+    final = write_and_read(spark, result.table, os.path.join(run_dir, "final"))
+    write_parquet(final.drop("last_seq"), next_path(run_dir, "accounts", catalogue_dir))
+    return final.drop("hashed_password", "is_active")
+
+
 def validate_account_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     reqs = distinct_requests(read_table(spark, base_dir, "account_changes")).where(F.col("action") == "register")
     bad = account_errors()

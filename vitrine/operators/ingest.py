@@ -70,11 +70,14 @@ def feed_rules(table: str) -> FeedRules:
     return FeedRules(never, never, [names, [F.col("track_id"), F.when(F.col("track_id").isNull(), F.col("line_no"))]])
 
 
-def usable_rows(raw: DataFrame, table: str) -> DataFrame:
-    """The feed rows that make up a catalogue, still with the feed's columns."""
+def usable_rows(raw: DataFrame, table: str, groupings: int | None = None) -> DataFrame:
+    """The feed rows that make up a catalogue, still with the feed's columns.
+
+    ``groupings`` limits how many of the catalogue's de-duplications are applied.
+    """
     rules = feed_rules(table)
     rows = nullify_tokens(raw).where(~rules.missing & ~rules.junk)
-    for keys in rules.keys:
+    for keys in rules.keys[:groupings]:
         rows = keep_first(rows, keys, "line_no")
     return rows
 

@@ -10,6 +10,12 @@ batch ingest over the whole feed; a later file holding a key copy with a
 lower line_no replaces the earlier survivor. Every merge writes a new
 committed version of the catalogue, so replaying a micro-batch after a
 failure is harmless: the same rows meet again and keep-first absorbs them.
+
+Songs are de-duplicated twice: by names, then by track id. A row that lost by
+track id can come back when a later file beats its winner by name. So the
+rows left by the first pass are stored too, and the second pass runs over
+them after every merge. A row beaten by name never returns, so nothing else
+need be kept.
 """
 
 from __future__ import annotations
@@ -22,23 +28,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators.catalogue import NATURAL_KEYS
 from vitrine.operators.dedupe import keep_first
-from vitrine.operators.ingest import CLEANERS
+from vitrine.operators.ingest import CLEANERS, FEED_OF_TABLE, usable_rows
 from vitrine.plans.initial_load import read_current
 from vitrine.sources.schemas import FEED_SCHEMAS
-from vitrine.sources.sinks import new_version_path, write_parquet
+from vitrine.sources.sinks import new_version_path, write_and_read, write_parquet
 
-FEED_OF_TABLE = {"games": "game_feed", "songs": "song_feed", "movies": "movie_feed", "books": "book_feed"}
 
-# Catalogues whose cleaning is row-local up to the final keep-first step.
-MERGEABLE = {"movies", "games", "books"}
+def merge_song_rows(spark: SparkSession, batch: DataFrame, catalogue_root: str) -> DataFrame:
+    """The song feed's first row per name, artist and album so far, as a new committed version."""
+    seen = read_current(spark, catalogue_root, "song_feed")
+    rows = batch if seen is None else batch.unionByName(seen)
+    path = new_version_path(os.path.join(catalogue_root, "song_feed"))
+    return write_and_read(spark, usable_rows(rows, "songs", groupings=1), path)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table: str, catalogue_root: str, source: str | None = None) -> str:
     """Clean one micro-batch of feed rows and merge it into the catalogue; returns the new version path."""
-    if table not in MERGEABLE:
-        raise ValueError(f"{table} ingest de-duplicates raw rows in two passes; stream it into a feed folder instead")
     cleaner = CLEANERS[table]
+    if table == "songs":
+        batch = merge_song_rows(spark, batch, catalogue_root)
     fresh = cleaner(batch, source) if source else cleaner(batch)
+    if table == "songs":
+        return write_parquet(fresh, new_version_path(os.path.join(catalogue_root, table)))
     current = read_current(spark, catalogue_root, table)
     if current is not None:
         fresh = fresh.unionByName(current)
