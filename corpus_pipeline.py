@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.llm import toxicity
 from vitrine.llm.exact_duplicates import without_copies
 from vitrine.llm.jobs import default_ranks
-from vitrine.llm.mixing import in_mixed_order
+from vitrine.llm.mixing import in_mixed_order, mix_sources
 from vitrine.llm.near_duplicates import without_near_duplicates
-from vitrine.llm.packing import pack, tokenise
+from vitrine.llm.packing import pack_in_order, tokenise
 from vitrine.llm.storage import read_documents, stored
 
 CAPACITY = 2048
@@ -40,8 +40,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces of all documents with their places in sequences of ``CAPACITY`` tokens."""
-    return pack(stored(tokenise(docs, default_ranks(), CAPACITY), "pieces"), CAPACITY)
+    """Token pieces of all documents with their places in sequences of ``CAPACITY`` tokens, in mixed order.
+
+    The mixed order depends on ids and sources only, so it is found again from these two columns.
+    """
+    positions = mix_sources(docs.select("doc_id", "source"))
+    return pack_in_order(tokenise(docs, default_ranks(), CAPACITY), positions, CAPACITY)
 
 
 STAGES = [

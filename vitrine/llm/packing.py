@@ -14,11 +14,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.ranks import rank_in_groups
-from vitrine.llm.storage import in_slices
+from vitrine.llm.storage import in_slices, stored
 
 #: Split pattern and special tokens of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -163,3 +163,54 @@ def pack(pieces: DataFrame, capacity: int, order: tuple[str, ...] = ("doc_id", "
         .withColumn("offset", F.col("_vt_offset") + among % F.col("_vt_times") * F.col("length"))
         .drop("_vt_rank", "_vt_length", "_vt_from", "_vt_to", "_vt_times", "_vt_sequence", "_vt_offset")
     )
+
+
+def _places_in_stretch(pieces: pa.Table, capacity: int) -> pa.Table:
+    """Places for the pieces of one stretch; its sequences are numbered by the position of their longest piece."""
+    position, part, length = (pieces[c].to_numpy() for c in ("position", "piece", "length"))
+    in_order = np.lexsort((part, position))
+    by_length = in_order[np.argsort(length[in_order], kind="stable")]
+    lengths, first, counts = np.unique(length[by_length], return_index=True, return_counts=True)
+    first_of = dict(zip(lengths.tolist(), first.tolist()))
+    sequence, offset = np.zeros(len(length), dtype=np.int64), np.zeros(len(length), dtype=np.int64)
+    for n, start, end, times, number, at in packing_plan(dict(zip(lengths.tolist(), counts.tolist())), capacity):
+        rows, among = by_length[first_of[n] + start : first_of[n] + end], np.arange(end - start)
+        sequence[rows], offset[rows] = number + among // times, at + among % times * n
+    leads = in_order[offset[in_order] == 0]  # a sequence begins with its longest piece
+    number = np.empty(len(leads), dtype=np.int64)
+    number[sequence[leads]] = np.arange(len(leads))
+    return pa.table(
+        {"_vt_piece": pieces["_vt_piece"], "_vt_stretch": pieces["_vt_stretch"], "_vt_number": number[sequence], "offset": offset}
+    )
+
+
+def pack_in_order(pieces: DataFrame, positions: DataFrame, capacity: int, stretch: int = 4096) -> DataFrame:
+    """Like ``pack``, but the sequences follow the order of the documents.
+
+    ``positions`` has doc_id and position for every document. Each stretch of
+    so many positions is packed by itself, and its sequences come before those
+    of the next one, so any stretch of ``sequence_id`` holds the documents,
+    and the mix of sources, of the same stretch of positions. Documents that
+    share an id share the first of their positions.
+    """
+    pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_vt_piece", F.monotonically_increasing_id()), "pieces")
+    first = positions.groupBy(F.col("doc_id").alias("_vt_doc")).agg(F.min("position").cast("long").alias("position"))
+    placed = stored(
+        pieces.join(first, F.col("doc_id").eqNullSafe(F.col("_vt_doc")))
+        .select("_vt_piece", "piece", "length", "position", F.floor(F.col("position") / stretch).alias("_vt_stretch"))
+        .groupBy("_vt_stretch")
+        .applyInArrow(
+            lambda part: _places_in_stretch(part, capacity), "_vt_piece long, _vt_stretch long, _vt_number long, offset long"
+        ),
+        "places",
+    )
+    earlier = Window.orderBy("_vt_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (
+        placed.groupBy("_vt_stretch")
+        .agg((F.max("_vt_number") + 1).alias("_vt_n"))
+        .select(F.col("_vt_stretch"), F.coalesce(F.sum("_vt_n").over(earlier), F.lit(0)).alias("_vt_base"))
+    )
+    numbered = placed.join(F.broadcast(bases), "_vt_stretch").select(  # one row for each stretch
+        "_vt_piece", (F.col("_vt_base") + F.col("_vt_number")).alias("sequence_id"), "offset"
+    )
+    return pieces.join(numbered, "_vt_piece").drop("_vt_piece")
