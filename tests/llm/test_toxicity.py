@@ -1,4 +1,6 @@
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from vitrine.llm import toxicity as t
 
@@ -37,3 +39,18 @@ def test_odd_rows_and_tables(spark, odd_docs, no_docs):
     assert rated.count() == odd_docs.count() and rated.where("toxic OR toxic IS NULL").count() == 0
     assert rate(no_docs, model).count() == 0
     assert rate(docs, t.train(docs, labels.limit(0))).where("toxic").count() == 0
+
+
+def test_a_small_share_of_many_labels_still_trains(spark):
+    """Made-up texts; fewer than one label in ten thousand is used."""
+    toxic = F.col("id") % 8 == 0
+    rows = spark.range(6_000_000).select(F.col("id").alias("doc_id"), F.when(toxic, "grrbada").otherwise("kind").alias("text"), toxic.cast("int").alias("toxic"))
+    model = t.train(rows, rows, max_rows=400)
+    assert {(r.doc_id % 8 == 0, r.toxic) for r in rate(rows.limit(8), model).collect()} == {(True, True), (False, False)}
+
+
+def test_labels_without_training_rows_are_an_error(spark, no_docs):
+    docs, labels = labelled(spark, 20, 4)
+    with pytest.raises(ValueError, match="20 labels"):
+        t.train(docs, labels.withColumn("doc_id", F.col("doc_id") + 100))
+    assert not t.train(no_docs, labels).weights.any()

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Words are hashed into this many features.
 FEATURES = 1 << 20
+#: Steps of the hash that picks training rows: far more than there are labels.
+STEPS = 1 << 40
 
 
 def word_features(text: str) -> Column:
@@ -120,17 +122,21 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> Ordinal
     """Fit on at most about ``max_rows`` labelled documents, chosen by the hash of their id.
 
     ``labels`` has doc_id and toxic (0 or 1; rows with NULL are left out).
-    The driver holds the hashed words of these rows only.
+    The driver holds the hashed words of these rows only. Labels of which none
+    leads to a training row are an error, since such a model would call
+    nothing toxic.
     """
     usable = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
-    share = min(1.0, max_rows / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(10_000)) < int(share * 10_000) + (share == 1.0))
+    count = usable.count()
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(STEPS)) < int(min(1.0, max_rows / max(1, count)) * STEPS))
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")  # at most about max_rows ids
         .select("toxic", word_features("text").alias("words"))
         .toArrow()
     )
+    if count and not rows.num_rows and not docs.isEmpty():
+        raise ValueError(f"none of {count} labels leads to a training row")
     words = rows["words"].combine_chunks()
     if isinstance(words, pa.ChunkedArray):
         words = pa.concat_arrays(words.chunks) if words.num_chunks else pa.array([], pa.list_(pa.int32()))
