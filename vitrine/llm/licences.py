@@ -2,10 +2,37 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Licence id and the texts by which it is known: short notices and, where brief, the whole licence.
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Licence id and text of the long licences in ``license_texts``, also without the advice after their terms."""
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files(__package__).joinpath("license_texts").iterdir()}
+    found, end = list(texts.items()), "END OF TERMS AND CONDITIONS"
+    for name, text in texts.items():
+        if end in text:
+            terms = text[: text.index(end)]
+            found += [(name, terms), (name, terms + end)]
+    return found + bsd_texts(texts["BSD-3-Clause"])
+
+
+def bsd_texts(regents: str) -> list[tuple[str, str]]:
+    """The BSD licences of two and three clauses in the wordings in use, from the first one."""
+    regents = regents[regents.index("Redistribution and use") :]
+    found = [("BSD-3-Clause", regents)]
+    for liable in ("HOLDER", "OWNER", "HOLDERS"):
+        text = regents.replace("the University", "the copyright holder").replace("REGENTS AND", "COPYRIGHT HOLDERS AND")
+        text = text.replace("REGENTS OR", f"COPYRIGHT {liable} OR")
+        found += [("BSD-3-Clause", text), ("BSD-2-Clause", re.sub(r"3\. Neither.*?permission\.\n", "", text, flags=re.S))]
+    found += [(name, re.sub(r"(?m)^[123]\. ", "* ", text)) for name, text in found]
+    return found + [(name, f"All rights reserved.\n{text}") for name, text in found]
+
+
+#: Licence id and the texts by which it is known: short notices and whole licences.
 KNOWN_TEXTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\")"),
@@ -52,18 +79,24 @@ KNOWN_TEXTS = (
         "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
         "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ),
+    *whole_texts(),
 )
 
 #: Spellings that count as equal, after lower-casing: the first becomes the second. Two spaces part two words.
-SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("organisation", "organization"), ("noncommercial", "non  commercial"), ("merchantibility", "merchantability"), ("version", "v"))
-
-#: Lines that name a copyright holder, and titles such as "The MIT License (MIT)".
-NOTICE_LINE = r"(?m)^\s*(?:(?:copyright\b|\(c\)|©)[^\n]*|(?:the )?(?:mit|isc) licen[sc]e(?: \((?:mit|isc)\))?\s*)$"
+SPELLINGS = (("organisation", "organization"), ("noncommercial", "non  commercial"), ("merchantibility", "merchantability"), ("version", "v"), ("https", "http"))
+
+#: Canonical lines that name a copyright holder, and titles such as "The MIT License (MIT)". A wrapped sentence of a
+#: licence can begin with "copyright" or "(c)" too; the words that then follow tell it from a notice.
+NOTICE_LINE = (
+    r"^ (?:copyright|c)  (?!(?:holders?|notices?|owners?|ownership|laws?|line|disclaimer|interest|resulting|permission|license"
+    r"|treaty|doctrines|patent|statement|and|or|on|of|if|are|also|like|those|under|you|representations|the  (?:software|library)) )"
+    r"|^ (?:the  )?(?:mit|isc|(?:(?:new|modified|simplified|[23]  clause)  )?bsd(?:  [23]  clause)?)  license (?: (?:mit|isc) )?$"
+)
 
 
 def canonical_line(line: Column) -> Column:
-    """Lower case, no copyright notice, one spelling, no punctuation; every word has a space on either side."""
-    line = F.regexp_replace(F.lower(line), NOTICE_LINE, "")
+    """Lower case, one spelling, no punctuation; every word has a space on either side."""
+    line = F.replace(F.replace(F.lower(line), F.lit("©"), F.lit(" copyright ")), F.lit("licenc"), F.lit("licens"))
     line = F.concat(F.lit(" "), F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", "  ")), F.lit(" "))
     for other, usual in SPELLINGS:
         line = F.replace(line, F.lit(f" {other} "), F.lit(f" {usual} "))
@@ -74,15 +107,20 @@ def canonical_lines(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), canonical_line)
 
 
-def joined(lines: Column) -> Column:
-    """The canonical form of a whole text, from that of its lines: blank ones do not count."""
-    return F.array_join(F.filter(lines, lambda line: line != "  "), "")
+def whole_forms(lines: Column) -> Column:
+    """The canonical forms of a whole text, from that of its lines: without copyright notices, and with every word.
+
+    The second one is the same however the text is wrapped, also when a notice shares its line with other words.
+    """
+    lines = F.filter(lines, lambda line: line != "  ")
+    return F.array(F.array_join(F.filter(lines, lambda line: ~line.rlike(NOTICE_LINE)), ""), F.array_join(lines, ""))
 
 
 def known_digests(docs: DataFrame, known: tuple[tuple[str, str], ...] = KNOWN_TEXTS) -> DataFrame:
-    """Licence by digest: one row for each different known text."""
+    """Licence by digest: one row for each different form of a known text."""
     texts = docs.sparkSession.createDataFrame(list(known), "license string, text string")
-    return texts.groupBy(F.sha2(joined(canonical_lines(F.col("text"))), 256).alias("digest")).agg(F.min("license").alias("license"))
+    forms = texts.select("license", F.explode(whole_forms(canonical_lines(F.col("text")))).alias("form")).where("form != ''")
+    return forms.groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("license").alias("license"))
 
 
 def find_licenses(
@@ -105,15 +143,15 @@ def find_licenses(
     same = F.sha2(value, 256)
     lines = docs.select(same.alias("_vt_same"), canonical_lines(value).alias("_vt_lines"))
     units = lines.select(
-        "_vt_same", F.posexplode(F.concat(F.array(joined(F.col("_vt_lines"))), "_vt_lines")).alias("unit", "passage")
+        "_vt_same", F.posexplode(F.concat(whole_forms(F.col("_vt_lines")), "_vt_lines")).alias("unit", "passage")
     )
     digests = units.select("_vt_same", "unit", F.sha2("passage", 256).alias("digest"))
     # The known texts are a constant of this module, or a list the caller holds in memory.
     hits = digests.join(F.broadcast(known_digests(docs, known)), "digest")
     found = hits.groupBy("_vt_same").agg(
-        F.min(F.when(F.col("unit") == 0, F.col("license"))).alias("whole_license"),
+        F.min(F.when(F.col("unit") < 2, F.col("license"))).alias("whole_license"),
         F.array_sort(F.collect_set("license")).alias("licenses"),
-        F.array_sort(F.collect_set(F.when(F.col("unit") > 0, F.col("unit") - 1))).alias("lines"),
+        F.array_sort(F.collect_set(F.when(F.col("unit") > 1, F.col("unit") - 2))).alias("lines"),
     )
     none = F.array().cast("array<string>"), F.array().cast("array<int>")
     return (
