@@ -28,8 +28,9 @@ IDENTIFIERS = (
 
 #: Words that make a context sensitive, in any case.
 _SENSITIVE = re.compile(r"password|passwd|secret|token|api_?key|credential|bearer|private.?key|client.?id|passphrase", re.I | re.A)
-_RUN_START = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]")
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]+")
+#: A value can follow "=" directly, as in NAME=value; at its end "=" is padding.
+_RUN_START = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]")
+_RUN = re.compile(r"[A-Za-z0-9+/_-]++(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 
 
 @lru_cache(maxsize=1)
