@@ -32,6 +32,13 @@ _SENSITIVE = re.compile(r"password|passwd|secret|token|api_?key|credential|beare
 _RUN_START = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]")
 _RUN = re.compile(r"[A-Za-z0-9+/_-]++(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 
+#: From the end of a string to one that fills the next line, which may be quoted or written with \\n.
+_NEXT_LINE = re.compile(
+    r"""["'\x20\t+]{0,64}(?:\r?\n|\\n)["'\x20\t>]{0,64}([A-Za-z0-9+/_-]++={0,2})(?=["'\x20\t+,;]{0,64}(?:[\r\n]|\\n|\Z))"""
+)
+#: Bytes a character that letters in the case of a word must cost; in a short text a long word costs nearly as much.
+WORD_COST = 1.15
+
 
 @lru_cache(maxsize=1)
 def _compressor():
@@ -49,21 +56,54 @@ def novelty(before: str, candidate: str, after: str) -> float:
 
 
 def novel_strings(text: str, found: list[Span], reach: int = 48, context: int = 512, least: float = 0.7) -> Iterator[Span]:
-    """Strings that start at most ``reach`` characters after a sensitive word and cost ``least`` bytes a character.
+    """Strings at most ``reach`` characters before or after a sensitive word that cost ``least`` bytes a character.
 
-    They have 12 characters or more, mix letters and digits, as keys do and
-    words do not, and overlap no span found before.
+    They have 12 characters or more, hold a letter and overlap no span found
+    before. Letters in the case of a word must cost ``WORD_COST``, since long
+    words come near the usual limit. The lines that continue such a string, as in a key file,
+    are found as well.
     """
     done = 0
     for word in _SENSITIVE.finditer(text):
-        for first in _RUN_START.finditer(text, max(done, word.end()), word.end() + reach):
-            start, end = _RUN.match(text, first.start()).span()
+        first = max(done, word.start() - reach)
+        while first > done and _RUN.match(text[first - 1]):
+            first -= 1
+        for run_start in _RUN_START.finditer(text, first, word.end() + reach):
+            start, end = _RUN.match(text, run_start.start()).span()
+            if start < done:
+                continue
             done = end
-            run = text[start:end]
-            if len(run) < 12 or run.isalpha() or not re.search("[A-Za-z]", run) or not beside(found, start, end):
+            if start < word.end() and end > word.start() or not is_novel(text, start, end, start, context, least):
                 continue
-            if novelty(text[max(0, start - context) : start], run, text[end : end + context]) >= least:
+            if beside(found, start, end):
                 yield "novel", start, end
+            for start, end in following_lines(text, start, end, context, least):
+                done = end
+                if beside(found, start, end):
+                    yield "novel", start, end
+
+
+def is_novel(text: str, start: int, end: int, block: int, context: int, least: float) -> bool:
+    """Whether start..end is a secret by its cost; ``block`` is where the lines it belongs to begin."""
+    run = text[start:end]
+    if len(run) < 12 or not re.search("[A-Za-z]", run):
+        return False
+    like_word = run.isalpha() and (run[1:].islower() or run.isupper())
+    after = text[end : end + context] if start == block else ""
+    return novelty(text[max(0, block - context) : block], run, after) >= (max(least, WORD_COST) if like_word else least)
+
+
+def following_lines(text: str, start: int, end: int, context: int, least: float) -> Iterator[tuple[int, int]]:
+    """The lines after a secret that hold one novel string each, and a short last one of a wrapped block."""
+    block, width = start, end - start
+    while line := _NEXT_LINE.match(text, end):
+        start, end = line.span(1)
+        last = width >= 40 and end - start < 12 and (end - start) % 4 == 0
+        if not last and not is_novel(text, start, end, block, context, least):
+            return
+        yield start, end
+        if last:
+            return
 
 
 KINDS = ("assign", "access", "hex", "novel")
