@@ -89,8 +89,11 @@ def is_novel(text: str, start: int, end: int, block: int, context: int, least: f
     if len(run) < 12 or not re.search("[A-Za-z]", run):
         return False
     like_word = run.isalpha() and (run[1:].islower() or run.isupper())
-    after = text[end : end + context] if start == block else ""
-    return novelty(text[max(0, block - context) : block], run, after) >= (max(least, WORD_COST) if like_word else least)
+    # Blanks take the place of other copies, so that each copy is judged as if it stood alone.
+    blank = " " * len(run)
+    before = text[max(0, block - context - len(run)) : block].replace(run, blank)[-context:]
+    after = text[end : end + context + len(run)].replace(run, blank)[:context] if start == block else ""
+    return novelty(before, run, after) >= (max(least, WORD_COST) if like_word else least)
 
 
 def following_lines(text: str, start: int, end: int, context: int, least: float) -> Iterator[tuple[int, int]]:
