@@ -14,11 +14,13 @@ from vitrine.llm.mixing import mix_sources
 from vitrine.llm.near_duplicates import near_duplicates
 from vitrine.llm.packing import pack, tokenise
 from vitrine.llm.personal_data import BASE_KINDS, find_personal_data
+from vitrine.llm.quality_classifier import classify_quality, with_statistics
 from vitrine.llm.quality_rules import rate_quality
 from vitrine.llm.secret_scan import find_secrets
 from vitrine.llm.sharding import shard_documents
 from vitrine.llm.spans import count_kind, written
 from vitrine.llm.storage import read_documents, stored
+from vitrine.llm.whitening import whiten
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str, similarity: float = 0.8) -> DataFrame:
@@ -114,3 +116,23 @@ def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences stated in every document."""
     return find_licenses(read_documents(spark, data_dir))
+
+
+def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the ``labels`` table.
+
+    A third of all documents, chosen by the CRC of their id, is held out: their
+    labels are not learned from and can measure the model.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet")).where(~held_out)
+    measured = stored(with_statistics(read_documents(spark, data_dir)), "statistics")
+    return classify_quality(measured, labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding on the first principal components of all, each with variance 1."""
+    rows = whiten(spark.read.parquet(os.path.join(data_dir, "embeddings.parquet")), components=components)
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
