@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from sequence_checks import check_places
 from tokenizers import Tokenizer
 
 from vitrine.llm.jobs import default_ranks
@@ -43,19 +44,6 @@ def best_fit_decreasing(lengths, capacity):
     return len(free)
 
 
-def check_places(rows, capacity):
-    sequences = defaultdict(list)
-    for r in rows:
-        sequences[r.sequence_id].append((r.offset, r.length))
-    for places in sequences.values():
-        end = 0
-        for offset, length in sorted(places):
-            assert offset == end
-            end += length
-        assert end <= capacity
-    return len(sequences)
-
-
 def test_places_do_not_overlap_and_few_sequences_are_needed(spark):
     rng = random.Random(3)
     lengths = [min(CAPACITY, 1 + int(rng.expovariate(1 / 20))) for _ in range(3_000)] + [40] * 2_000
@@ -77,3 +65,11 @@ def test_exact_complements_fill_sequences():
 def test_empty_table(no_docs):
     pieces = tokenise(no_docs, default_ranks(), CAPACITY)
     assert pack(pieces, CAPACITY).count() == 0
+
+
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_very_long_runs_of_blanks(spark, vocabulary, blank):
+    text = "a" + blank * 2_000_000 + "b"
+    pieces = tokenise(spark.createDataFrame([(1, text)], "doc_id long, text string"), default_ranks(), CAPACITY)
+    ids = b"".join(r.ids for r in pieces.orderBy("piece").collect())
+    assert np.frombuffer(ids, "<u4").tolist() == vocabulary.encode(text, add_special_tokens=False).ids + [0]

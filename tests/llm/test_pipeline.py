@@ -3,7 +3,7 @@ import os
 import numpy as np
 
 import corpus_pipeline
-from test_packing import check_places
+from sequence_checks import check_places
 
 
 def test_stages_hand_on_whole_documents(spark, data_root):

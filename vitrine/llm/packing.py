@@ -8,6 +8,7 @@ Spark then hands the pieces to the planned places.
 from __future__ import annotations
 
 import base64
+import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,25 +38,40 @@ def _encoding(ranks_file: str):
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def _plain_tokenizer(ranks_file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+
+
+def _token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """Ids of a whole text. The fast encoder gives up on runs of about a million blanks; the plain one takes them."""
+    try:
+        return _encoding(ranks_file).encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+    except ValueError:
+        return np.array(_plain_tokenizer(ranks_file).encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+
 def tokenise(docs: DataFrame, ranks_file: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Cut every document into pieces of at most ``capacity`` tokens: ``PIECES``.
 
     A document is the ids of its whole text, then ``end_id``. Of a longer one
     the first piece takes the remainder and all others are full. ``ids`` holds
     little-endian unsigned 32-bit ids. NULL text counts as empty, so every
-    document has at least one piece. The vocabulary file must be readable at
-    ``ranks_file`` on every executor.
+    document has at least one piece. Rows that share an id give their pieces
+    each, and an empty table gives an empty result. The vocabulary must be
+    readable on every executor, as ranks at ``ranks_file`` and as JSON beside it.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_file)
         schema = pa.schema(
             [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
         )
         for batch in in_slices(batches):
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype("<u4", copy=False)
+                ids = _token_ids(text.as_py() or "", ranks_file)
                 data = ids.tobytes() + end_id.to_bytes(4, "little")
                 total = len(ids) + 1
                 edges = [0, *range(total % capacity or capacity, total + 1, capacity)]

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.spans import Span, beside, card_numbers, emails, ip_addresses, phone_numbers, scan_texts
+from vitrine.llm.spans import Span, Taken, card_numbers, emails, ip_addresses, phone_numbers, scan_texts
 from vitrine.llm.storage import stored
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -60,10 +60,11 @@ def base_spans(text: str) -> list[Span]:
 def candidates(text: str) -> Iterator[tuple[str, int, int, int, int, int]]:
     """Base spans by kind, then proposals that overlap none of them nor each other."""
     found = base_spans(text)
-    sure = len(found)
+    sure, taken = len(found), Taken(found)
     for kind, (loose, _) in LOOSE.items():
         for m in loose.finditer(text):
-            if beside(found, *m.span()):
+            if taken.free(*m.span()):
+                taken.add(*m.span())
                 found.append((kind, *m.span()))
     for k, (kind, start, end) in enumerate(found):
         before = [w.lower() for w in _WORD.findall(text[max(0, start - 40) : start])][-4:]

@@ -14,7 +14,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
-from vitrine.llm.spans import Span, access_keys, assigned_secrets, beside, hex_strings, scan_texts
+from vitrine.llm.spans import Span, Taken, access_keys, assigned_secrets, hex_strings, scan_texts
 
 #: Identifiers and words that are usual near credentials and so are no secrets.
 IDENTIFIERS = (
@@ -63,7 +63,7 @@ def novel_strings(text: str, found: list[Span], reach: int = 48, context: int =
     words come near the usual limit. The lines that continue such a string, as in a key file,
     are found as well.
     """
-    done = 0
+    done, taken = 0, Taken(found)
     for word in _SENSITIVE.finditer(text):
         first = max(done, word.start() - reach)
         while first > done and _RUN.match(text[first - 1]):
@@ -75,11 +75,11 @@ def novel_strings(text: str, found: list[Span], reach: int = 48, context: int =
             done = end
             if start < word.end() and end > word.start() or not is_novel(text, start, end, start, context, least):
                 continue
-            if beside(found, start, end):
+            if taken.free(start, end):
                 yield "novel", start, end
             for start, end in following_lines(text, start, end, context, least):
                 done = end
-                if beside(found, start, end):
+                if taken.free(start, end):
                     yield "novel", start, end
 
 

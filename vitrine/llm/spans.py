@@ -8,6 +8,7 @@ a very long run of characters, the search is anchored so that it stays linear.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -82,9 +83,29 @@ def phone_numbers(text: str) -> Iterator[Span]:
             yield "phone", m.start(), m.end()
 
 
-def beside(found: list[Span], start: int, end: int) -> bool:
-    """Whether start..end overlaps none of the spans found."""
-    return all(end <= a or start >= b for _, a, b in found)
+class Taken:
+    """The places that spans take up, kept in order so that a lookup needs few steps. Spans may overlap."""
+
+    def __init__(self, spans: Iterable[Span]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted((a, b) for _, a, b in spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def free(self, start: int, end: int) -> bool:
+        """Whether start..end overlaps no span."""
+        before = bisect_left(self.starts, end)
+        return not before or self.ends[before - 1] <= start
+
+    def add(self, start: int, end: int) -> None:
+        """Take up start..end, which must be free."""
+        at = bisect_left(self.starts, end)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
 
 
 def scan_texts(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,13 +21,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Later steps then read only the columns they need, and a lost executor
     costs a re-read of files, not a recomputation. The folder is the one named
-    by ``spark.checkpoint.dir``; only a session without it (a local test) gets
-    a temporary one.
+    by ``spark.checkpoint.dir``; a session without it is an error, since no
+    other folder is sure to be shared by all executors.
     """
-    spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vitrine-"))
-    return write_and_read(spark, df, new_run_dir(spark, name))
+    return write_and_read(df.sparkSession, df, new_run_dir(df.sparkSession, name))
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
