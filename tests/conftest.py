@@ -45,8 +45,3 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def rows(df, *cols):
-    """Sorted list of tuples of the given columns."""
-    return sorted(tuple(r) for r in df.select(*cols).collect())

@@ -80,3 +80,11 @@ def test_a_free_address_is_taken_once_across_actions(spark):
     assert sorted((r.username, r.email) for r in batch.snapshot.collect()) == [
         ("Alice", "first@x.test"), ("bobby", "bob@x.test"), ("danny", "second@x.test")
     ]
+
+
+def test_patches_that_change_nothing_leave_the_whole_row(spark):
+    before = {r.id: r for r in accounts(spark).collect()}
+    log = [req(1, "patch", actor_id=1), req(2, "patch", actor_id=2, email=before[2].email)]
+    out, patched = plan.plan_profile_patches(spark.createDataFrame(log, ACCOUNT_CHANGES), accounts(spark))
+    assert {r.seq: r.status for r in out.collect()} == {1: "accepted", 2: "accepted"}
+    assert {r.id: r for r in patched.collect()} == before

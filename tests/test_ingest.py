@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from vitrine.operators.ingest import clean_books, clean_catalogues, clean_games, clean_movies, clean_songs
 from vitrine.sources.schemas import FEED_COLUMNS, FEED_SCHEMAS
 
-from conftest import rows
+from table_rows import rows
 
 
 def feed(spark, name, records):

@@ -126,12 +126,16 @@ def plan_profile_patches(
         strip("first_name").alias("_new_first_name"), strip("last_name").alias("_new_last_name"),
     )
     joined = accounts.join(acc, "id")
+    # An accepted patch that gives nothing new leaves the account as it was, its time stamp too.
+    changes_any = F.lit(False)
+    for name in ("email", "first_name", "last_name"):
+        changes_any = changes_any | (F.col(f"_new_{name}").isNotNull() & ~F.col(f"_new_{name}").eqNullSafe(F.col(name)))
     cols = []
     for f in ACCOUNTS.fields:
         if f.name in ("email", "first_name", "last_name"):
             cols.append(F.coalesce(F.col(f"_new_{f.name}"), F.col(f.name)).alias(f.name))
         elif f.name == "update_timestamp":
-            cols.append(when_.alias(f.name))
+            cols.append(F.when(changes_any, when_).otherwise(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return out, joined.select(*cols)
