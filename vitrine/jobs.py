@@ -45,7 +45,10 @@ from vitrine.plans import assessment_changes as assess_plan
 from vitrine.plans import catalogue_changes as catalogue_plan
 from vitrine.plans.account_replay import replay as replay_accounts
 from vitrine.plans.assessment_replay import replay as replay_assessments
+from vitrine.plans.catalogue_replay import replay as replay_catalogues
 from vitrine.plans.initial_load import read_current
+from vitrine.plans.journal import Journal
+from vitrine.operators.ordinal import number_in_order
 from vitrine.sources.parallel import run_all
 from vitrine.sources.retained import Retained
 from vitrine.sources.sinks import json_lines, new_version_path, write_and_read, write_parquet
@@ -443,6 +446,30 @@ def apply_catalogue_changes(spark: SparkSession, base_dir: str, catalogue_dir: s
     )
 
 
+def replay_catalogue_changes(
+    spark: SparkSession, base_dir: str, catalogue_dir: str | None = None, log: str = "catalogue_changes"
+) -> DataFrame:
+    """Final catalogues after applying every request of a log one at a time in seq order.
+
+    One row per record: its place, title, author, who changed it last, and the
+    last request that inserted or patched it. Whole tables and outcomes are written.
+    """
+    run_dir = new_run_dir(spark, "replay_catalogues")
+    tables = tuple(catalogue_plan.TABLES)
+    start = (
+        {t: catalogue(spark, base_dir, t, catalogue_dir) for t in tables} if catalogue_dir else stored_catalogues(spark, base_dir, run_dir)
+    )
+    result = replay_catalogues(
+        read_table(spark, base_dir, log), start, stored_table(spark, base_dir, "accounts", catalogue_dir),
+        read_table(spark, base_dir, "countries"), read_table(spark, base_dir, "languages"), os.path.join(run_dir, "work"),
+    )
+    write_parquet(result.outcomes, os.path.join(run_dir, "outcomes"))
+    final = run_all({t: (lambda t=t: write_and_read(spark, result.tables[t], os.path.join(run_dir, "final", t))) for t in tables})
+    run_all({t: (lambda t=t: write_parquet(final[t].drop("last_seq"), next_path(run_dir, t, catalogue_dir))) for t in tables})
+    parts = [final[t].select(F.lit(TABLE_LABEL[t]).alias("category"), "id", "title", "created_by", "updated_by", "last_seq") for t in tables]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
 # ---------------------------------------------------------------- assessments
 
 
@@ -718,3 +745,62 @@ def initial_load(spark: SparkSession, base_dir: str, catalogue_root: str | None
 
     root = catalogue_root or new_run_dir(spark, "catalogues")
     return load(spark, base_dir, root)
+
+
+# ---------------------------------------------------------------- everything
+
+
+def apply_all_change_logs(
+    spark: SparkSession, base_dir: str, state_dir: str | None = None, batch_time: datetime = datetime(2027, 1, 1)
+) -> DataFrame:
+    """Bring the service up to date from the feeds and the logs of accounts, catalogues and assessments.
+
+    Each log is replayed one request at a time in seq order, on the tables that
+    the stage before committed, so that an account may rate what an earlier
+    request put into a catalogue. With ``state_dir`` a stopped run can be started
+    again and goes on after its last finished stage. Every stage keeps its
+    outcomes, refused requests with their reasons.
+
+    Returns one row per assessment: ``db_record`` is the title stored with it,
+    ``title`` the record's present one (NULL if the record is gone) and
+    ``last_seq`` the last request that inserted or patched it.
+    """
+    journal, read = Journal(spark, state_dir or new_run_dir(spark, "all_changes")), lambda table: read_table(spark, base_dir, table)
+    loaded = journal.stage("load", lambda work: clean_catalogues(spark, base_dir))
+
+    def accounts_stage(work: str) -> dict[str, DataFrame]:
+        when = F.lit(batch_time.isoformat(sep=" ")).cast("timestamp_ntz")
+        result = replay_accounts(read("account_changes"), read("accounts"), when, work)
+        return {"accounts": result.table.drop("last_seq"), "outcomes": result.outcomes}
+
+    accounts = journal.stage("accounts", accounts_stage)["accounts"]
+
+    def catalogues_stage(work: str) -> dict[str, DataFrame]:
+        result = replay_catalogues(read("catalogue_edits"), loaded, accounts, read("countries"), read("languages"), work)
+        return {t: table.drop("last_seq") for t, table in result.tables.items()} | {"outcomes": result.outcomes}
+
+    edited = journal.stage("catalogues", catalogues_stage)
+    records = catalogue_union({t: edited[t] for t in loaded})
+
+    def assessments_stage(work: str) -> dict[str, DataFrame]:
+        stored = read("assessments")
+        # Where stored rows share a key, requests find the lowest id; the others stay as they are.
+        key = ["category", "id_number", "created_by"]
+        found = write_and_read(spark, stored.groupBy(*key).agg(F.min("id").alias("id")).select("id"), os.path.join(work, "found"))
+        union = write_and_read(spark, records, os.path.join(work, "records"))
+        ctx = assess_plan.AssessmentContext(stored.join(found, "id", "left_semi").select(*stored.columns), accounts, {"union": union})
+        with ctx.retained:
+            result = replay_assessments(read("assessment_changes"), ctx)
+            outcomes = write_and_read(spark, result.outcomes, os.path.join(work, "outcomes"))
+            final = result.table.join(result.last_requests, "id", "left")
+            final = final.unionByName(stored.join(found, "id", "left_anti"), allowMissingColumns=True)
+            final = write_and_read(spark, final, os.path.join(work, "final"))
+        # The replay numbers new rows by their seq; here they follow the highest id without gaps.
+        start = F.coalesce(stored.select(F.max("id")).scalar(), F.lit(-1)) + F.lit(1)
+        inserts = outcomes.where("action = 'insert' AND status = 'accepted'").select("seq")
+        ids = number_in_order(inserts, "seq", "new_id", start).select((start + F.col("seq")).alias("id"), "new_id")
+        numbered = final.join(ids, "id", "left").withColumn("id", F.coalesce("new_id", "id")).drop("new_id")
+        return {"assessments": numbered, "outcomes": outcomes}
+
+    final = journal.stage("assessments", assessments_stage)["assessments"]
+    return links.with_current_title(final, records).select("id", "category", "id_number", "created_by", "db_record", "title", "last_seq")
