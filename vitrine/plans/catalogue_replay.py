@@ -31,10 +31,10 @@ from vitrine.operators.keys import KEY_COLS, payload_key, request_key, rows_with
 from vitrine.operators.linked import group_of_names
 from vitrine.operators.lookups import country_aliases, language_aliases, normalize_codes
 from vitrine.operators.ordinal import last_before, number_in_order, total_before
-from vitrine.operators.validation import PAYLOAD_OF, bad_date, blanks_required_text, field_errors, prune_patch_fields
+from vitrine.operators.validation import LIST_FIELDS, PAYLOAD_OF, bad_date, blanks_required_text, field_errors
 from vitrine.plans.catalogue_changes import TABLES, TAG_FIELDS, payload_values, prepare
 from vitrine.sources.parallel import run_all
-from vitrine.sources.schemas import CATALOGUE_SCHEMAS
+from vitrine.sources.schemas import CATALOGUE_SCHEMAS, PAYLOAD_SCHEMAS
 from vitrine.sources.sinks import write_and_read
 
 #: A day that never comes.
@@ -229,10 +229,20 @@ def _tags(column: str, table: str, name: str) -> Column:
     return F.array_distinct(F.transform(kept, lambda t: F.concat(F.lit(table + SEP), write(t))))
 
 
+def _sets_nothing(table: str) -> Column:
+    """True when a payload has no value, nor any tag in its lists."""
+    empty = F.lit(True)
+    for f in PAYLOAD_SCHEMAS[table].fields:
+        value = F.col(f"{PAYLOAD_OF[table]}.{f.name}")
+        given = F.exists(value, lambda x: x.isNotNull()) if f.name in LIST_FIELDS else value.isNotNull()
+        empty = empty & ~F.coalesce(given, F.lit(False))
+    return empty
+
+
 def decided_alone(reqs: DataFrame, table: str, countries: DataFrame, languages: DataFrame) -> DataFrame:
     """One catalogue's requests with all that can be told without its records."""
     p, action = PAYLOAD_OF[table], F.col("action")
-    r = prune_patch_fields(reqs.where((F.col("category") == table) & action.isin("insert", "patch", "delete")))
+    r = reqs.where((F.col("category") == table) & action.isin("insert", "patch", "delete"))
     broken = (F.size(field_errors(table, action == "insert")) > 0) | bad_date(table) | ((action == "patch") & blanks_required_text(table))
     early = F.when(~F.col("known"), F.lit("unknown_actor")).when((action != "delete") & broken, F.lit("invalid_field"))
     code_ok = F.lit(True)
@@ -247,7 +257,7 @@ def decided_alone(reqs: DataFrame, table: str, countries: DataFrame, languages:
     song = table == "songs"
     none = F.lit(None).cast("string")
     return r.select(
-        *reqs.columns, F.col("empty_patch").alias("empty"), early.alias("early"), (~code_ok).alias("bad_code"),
+        *reqs.columns, _sets_nothing(table).alias("empty"), early.alias("early"), (~code_ok).alias("bad_code"),
         *([F.col("_country"), F.col("_language")] if table == "movies" else [none.alias("_country"), none.alias("_language")]),
         F.when(~insert, _key_text(table, [F.col(f"_t{i}") for i in range(len(KEY_COLS))])).alias("key"),
         F.when(~delete, _key_text(table, parts)).alias("wanted"),
