@@ -21,10 +21,13 @@ from vitrine.operators import search
 from vitrine.operators.actors import active_actors, attach_actor, distinct_requests, is_admin
 from vitrine.operators.catalogue import NATURAL_KEYS, catalogue_union
 from vitrine.operators.hierarchy import check_pairs, infer_genre, song_patch_checks
-from vitrine.operators.ingest import FEED_OF_TABLE, clean_catalogue, clean_catalogues, dropped_rows
+from vitrine.operators.implied_tags import implied_tags as tag_implications
+from vitrine.operators.ingest import FEED_OF_TABLE, clean_catalogue, clean_catalogues, dropped_rows, feed_rules
 from vitrine.operators.keys import KEY_COLS, find_targets, key_complete, payload_key, stored_keys
 from vitrine.operators.lookups import normalize_countries, normalize_languages
 from vitrine.operators.recommend import fit_rates, held_out_error, known_rates, recommend
+from vitrine.operators.relink import relink, survivors
+from vitrine.operators.similar_names import name_of, similar_names
 from vitrine.operators.tags import canonical_payload_tags, check_tags
 from vitrine.operators.validation import (
     PAYLOAD_OF,
@@ -239,6 +242,29 @@ def catalogue_key_audit(spark: SparkSession, base_dir: str, catalogue_dir: str |
     return groups.where(F.size("ids") >= 2).drop(*KEY_COLS)
 
 
+def probable_duplicates(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    """Pairs of records of one category whose names are at least 80 % alike, for an admin to merge or delete."""
+    run_dir = new_run_dir(spark, "probable_duplicates")
+    parts = []
+    for table, cat in catalogues(spark, base_dir, catalogue_dir).items():
+        premiere = F.date_format("premiere", "yyyy-MM-dd") if table in ("movies", "games") else F.lit("")
+        parts.append(cat.select(F.concat_ws("|", F.lit(TABLE_LABEL[table]), premiere).alias("block"), "id", name_of(table).alias("name")))
+    names = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    found = similar_names(names, run_dir).withColumn("category", F.substring_index("block", "|", 1))
+    return write_and_read(spark, found.select("category", "id_a", "id_b", "similarity"), os.path.join(run_dir, "pairs"))
+
+
+def implied_tags(
+    spark: SparkSession, base_dir: str, least: int = 3, least_share: float = 0.01, catalogue_dir: str | None = None
+) -> DataFrame:
+    """Which genre tags of movies, games and books imply others."""
+    parts = [
+        tag_implications(catalogue(spark, base_dir, t, catalogue_dir), "genres", least, least_share).select(F.lit(TABLE_LABEL[t]).alias("category"), "*")
+        for t in ("movies", "games", "books")
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 TABLE_LABEL = {"movies": "Movies", "games": "Games", "songs": "Songs", "books": "Books"}
 
 
@@ -638,6 +664,21 @@ def purge_orphan_assessments(spark: SparkSession, base_dir: str, catalogue_dir:
     )
 
 
+def relink_orphan_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Give assessments of dropped duplicates to the surviving record; write the next assessments and return each outcome."""
+    run_dir = new_run_dir(spark, "relink_orphans")
+    moves = [
+        survivors(dropped_rows(read_table(spark, base_dir, feed), t), len(feed_rules(t).keys)).select(F.lit(TABLE_LABEL[t]).alias("category"), "*")
+        for t, feed in FEED_OF_TABLE.items()
+    ]
+    assessments, records = _assessment_links(spark, base_dir)
+    records = write_and_read(spark, records, os.path.join(run_dir, "records"))
+    moved = relink(assessments, records, moves[0].unionByName(moves[1]).unionByName(moves[2]).unionByName(moves[3]))
+    done = write_and_read(spark, moved, os.path.join(run_dir, "stage"))
+    write_parquet(done.drop("outcome"), os.path.join(run_dir, "next", "assessments"))
+    return done.select("id", "category", "id_number", "db_record", "created_by", "outcome")
+
+
 def hot_record_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     return links.hot_records(read_table(spark, base_dir, "assessments"))
 
