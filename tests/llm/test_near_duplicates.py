@@ -86,3 +86,10 @@ def test_odd_and_missing_rows(odd_docs, no_docs):
     kept = n.without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns and kept.where("doc_id IS NULL").count() == 2
     assert n.near_duplicates(no_docs).count() == n.without_near_duplicates(no_docs).count() == 0
+
+
+def test_rows_that_share_an_id_are_told_apart_by_their_texts(spark):
+    words = [f"word{i}" for i in range(60)]
+    rows = [(5, " ".join(words)), (9, " ".join(words[:-1] + ["other"])), (5, "a text that nobody else has")]
+    left = n.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect())) == sorted(rows[1:])

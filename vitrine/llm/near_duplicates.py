@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.storage import in_slices, stored
@@ -249,6 +249,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["node"], signed], names=["doc_id", "node", "signature"])
 
 
+def _texts(text: str = "text") -> Column:
+    """Whole texts as they are compared: NULL counts as empty, and A to Z as a to z."""
+    lowered = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.encode(lowered, "UTF-8")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """For every row: doc_id, class_id (the largest doc_id of its class), class_size and kept.
 
@@ -259,8 +265,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     are copies of each other. Rows without a doc_id join no class: their
     class_id is NULL and they are kept.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    read = docs.select(F.col("doc_id").cast("long"), F.encode(text, "UTF-8").alias("text"))
+    return _classes(docs, similarity).drop("node")
+
+
+def _classes(docs: DataFrame, similarity: float) -> DataFrame:
+    """``near_duplicates`` with ``node``, the digest of the text."""
+    read = docs.select(F.col("doc_id").cast("long"), _texts().alias("text"))
     read = read.select("doc_id", F.unhex(F.md5("text")).alias("node"), "text")
     signed = stored(read.mapInArrow(_sign, "doc_id long, node binary, signature binary"), "signatures")
     named = signed.where("doc_id IS NOT NULL")
@@ -281,7 +291,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     of_node = joined.select("node", "label").join(summary, "label").select("node", "class_id", "class_size")
     single = F.col("doc_id").isNull()
     return signed.select("doc_id", "node").join(of_node, "node", "left").select(
-        "doc_id",
+        "doc_id", "node",
         F.when(~single, F.col("class_id")).alias("class_id"),
         F.when(single, 1).otherwise(F.col("class_size")).alias("class_size"),
         (single | (F.col("doc_id") == F.col("class_id"))).alias("kept"),
@@ -289,6 +299,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that stay, one document of each class, with the same columns."""
-    dropped = near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that stay, one document of each class, with the same columns.
+
+    Rows that share an id are told apart by their texts.
+    """
+    dropped = _classes(docs, similarity).where("NOT kept").select(F.col("doc_id").alias("_vt_doc"), F.col("node").alias("_vt_node"))
+    same = (F.col("doc_id") == F.col("_vt_doc")) & (F.unhex(F.md5(_texts())) == F.col("_vt_node"))
+    return docs.join(dropped, same, "left_anti").select(*docs.columns)

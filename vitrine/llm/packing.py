@@ -15,11 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.ranks import rank_in_groups
 from vitrine.llm.storage import in_slices, stored
+from vitrine.operators.ordinal import total_before
 
 #: Split pattern and special tokens of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -167,8 +168,9 @@ def pack(pieces: DataFrame, capacity: int, order: tuple[str, ...] = ("doc_id", "
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
     places = pieces.sparkSession.createDataFrame(packing_plan(counts, capacity), PLACES)
     among = F.col("_vt_rank") - F.col("_vt_from")
+    cells = min(1024, 64 + max(counts.values(), default=0) // 250_000)  # the most common length sets how finely it is dealt
     return (
-        rank_in_groups(pieces, "length", list(order), "_vt_rank", cells=64)
+        rank_in_groups(pieces, "length", list(order), "_vt_rank", cells)
         .join(
             F.broadcast(places),  # bounded by the number of different lengths
             (F.col("length") == F.col("_vt_length"))
@@ -220,13 +222,9 @@ def pack_in_order(pieces: DataFrame, positions: DataFrame, capacity: int, stretc
         ),
         "places",
     )
-    earlier = Window.orderBy("_vt_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (
-        placed.groupBy("_vt_stretch")
-        .agg((F.max("_vt_number") + 1).alias("_vt_n"))
-        .select(F.col("_vt_stretch"), F.coalesce(F.sum("_vt_n").over(earlier), F.lit(0)).alias("_vt_base"))
-    )
-    numbered = placed.join(F.broadcast(bases), "_vt_stretch").select(  # one row for each stretch
-        "_vt_piece", (F.col("_vt_base") + F.col("_vt_number")).alias("sequence_id"), "offset"
+    sizes = placed.groupBy("_vt_stretch").agg((F.max("_vt_number") + 1).alias("_vt_n"))
+    bases = total_before(sizes, [], "_vt_stretch", "_vt_n", "_vt_base", F.sum, 1 << 16).select("_vt_stretch", "_vt_base")
+    numbered = placed.join(bases, "_vt_stretch").select(
+        "_vt_piece", (F.coalesce("_vt_base", F.lit(0)) + F.col("_vt_number")).alias("sequence_id"), "offset"
     )
     return pieces.join(numbered, "_vt_piece").drop("_vt_piece")

@@ -24,8 +24,15 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 #: Looser forms, each with a strict one that its form labeler asks for.
 LOOSE = {
     "local_phone": (
-        re.compile(r"(?<![\w+.-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![\w-])"),
-        re.compile(r"\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}"),
+        # Three groups as in North America and Spain; pairs as in France and Spain; a German area code and number.
+        re.compile(
+            r"(?<![\w+.-])(?:\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}|[0-9]{2,3}(?:[\x20.-][0-9]{2}){3,4}"
+            r"|\(?0[1-9][0-9]{1,4}\)?[\x20/-]{1,3}[0-9]{4,9})(?![\w-])"
+        ),
+        re.compile(
+            r"\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}|[6-9][0-9]{2}(?:[\x20.-][0-9]{3}){2}|[6-9][0-9]{2}(?:[\x20.-][0-9]{2}){3}"
+            r"|0[1-9](?:[\x20.-][0-9]{2}){4}|\(?0[1-9][0-9]{1,4}\)?[\x20/-]{1,3}[0-9]{4,9}"
+        ),
     ),
     "personal_id": (
         re.compile(r"(?<![\w-])[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}(?![\w-])"),
@@ -36,12 +43,17 @@ LOOSE = {
         re.compile(r"[a-z0-9.-]+\x20?[(\[]at.*(?:com|org|net|edu|de|fr|es|uk)"),
     ),
 }
+#: Names are proposed after a form of address, which is not part of the span.
+_ADDRESS = r"(?i:mrs?|ms|miss|dr|prof|herrn?|frau|mme|madame|monsieur|señora?|sra?)"
+_NAME = r"[A-ZÀ-ÖØ-Þ][^\W\d_]{1,30}(?:[-'’][^\W\d_]{2,30}){0,2}"
+_NAMES = rf"{_NAME}(?:\x20{_NAME}){{0,2}}"
+LOOSE["name"] = (re.compile(rf"\b{_ADDRESS}\.?\x20({_NAMES})"), re.compile(_NAMES))
 KINDS = (*BASE_KINDS, *LOOSE)
 
 #: Words next to which a number or address belongs to a person.
-GAZETTEER = frozenset("mr mrs ms miss dr prof herr frau madame monsieur señor señora mother father wife husband son daughter patient customer employee".split())
+GAZETTEER = frozenset("mr mrs ms miss dr prof herr herrn frau mme madame monsieur sr sra señor señora mother father wife husband son daughter patient customer employee".split())
 #: Cue words that announce personal data, and those that announce other numbers.
-CUES = frozenset("phone tel telephone mobile cell fax call email e-mail mail contact reach card visa mastercard ip address ssn id born".split())
+CUES = frozenset("phone tel telephone mobile cell fax call telefon anruf rufnummer téléphone appelez teléfono llame móvil email e-mail mail contact reach card visa mastercard ip address ssn id born".split())
 COUNTER_CUES = frozenset("version release isbn issn order invoice article section page part model serial size price total build".split())
 
 _WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)*")
@@ -63,9 +75,10 @@ def candidates(text: str) -> Iterator[tuple[str, int, int, int, int, int]]:
     sure, taken = len(found), Taken(found)
     for kind, (loose, _) in LOOSE.items():
         for m in loose.finditer(text):
-            if taken.free(*m.span()):
-                taken.add(*m.span())
-                found.append((kind, *m.span()))
+            span = m.span(m.lastindex or 0)
+            if taken.free(*span):
+                taken.add(*span)
+                found.append((kind, *span))
     for k, (kind, start, end) in enumerate(found):
         before = [w.lower() for w in _WORD.findall(text[max(0, start - 40) : start])][-4:]
         after = [w.lower() for w in _WORD.findall(text[end : end + 24])][:2]
