@@ -47,6 +47,7 @@ from vitrine.plans import account_changes as accounts_plan
 from vitrine.plans import assessment_changes as assess_plan
 from vitrine.plans import catalogue_changes as catalogue_plan
 from vitrine.plans.account_replay import replay as replay_accounts
+from vitrine.plans.assessment_history import history
 from vitrine.plans.assessment_replay import replay as replay_assessments
 from vitrine.plans.catalogue_replay import replay as replay_catalogues
 from vitrine.plans.initial_load import read_current
@@ -599,6 +600,14 @@ def replay_assessment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         return write_and_read(spark, result.table, os.path.join(run_dir, "next", "assessments"))
 
 
+def assessment_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of each assessment, with the requests that began and ended it."""
+    run_dir = new_run_dir(spark, "assessment_history")
+    ctx = _assessment_context(spark, base_dir, run_dir)
+    states = history(read_table(spark, base_dir, "assessment_changes"), ctx, os.path.join(run_dir, "steps"))
+    return write_and_read(spark, states, os.path.join(run_dir, "history"))
+
+
 def dedupe_change_requests(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
     """The assessment change log without retried copies, with positions and late-arrival flags.
 

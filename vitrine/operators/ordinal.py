@@ -60,3 +60,21 @@ def last_before(rows: DataFrame, keys: list[str], order: str, value: str, out: s
     given = F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("at"), F.col(value).alias("value")))
     latest = total_before(rows.withColumn("_set_at", given), keys, order, "_set_at", "_latest", F.max, block)
     return latest.withColumn(out, F.col("_latest.value")).drop("_set_at", "_latest")
+
+
+def last_values_before(
+    rows: DataFrame, keys: list[str], order: str, values: list[str], block: int = 1 << 16, levels: int = 2
+) -> DataFrame:
+    """Attach ``<value>_before`` for each of ``values``: its last non-NULL value in an earlier row with the same keys."""
+    before = {v: f"{v}_before" for v in values}
+    if not levels:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({out: F.last(v, ignorenulls=True).over(earlier) for v, out in before.items()})
+    at = f"_block{levels}"
+    blocked = rows.withColumn(at, F.expr(f"`{order}` div {block}"))
+    given = [F.max_by(v, F.when(F.col(v).isNotNull(), F.col(order))).alias(v) for v in values]
+    blocks = last_values_before(blocked.groupBy(*keys, at).agg(*given), keys, at, values, GROUP, levels - 1)
+    carried = blocks.select(*keys, at, *[F.col(out).alias(f"_carried_{v}") for v, out in before.items()])
+    inside = last_values_before(blocked, [*keys, at], order, values, levels=0).join(carried, [*keys, at], "left")
+    both = {out: F.coalesce(out, f"_carried_{v}") for v, out in before.items()}
+    return inside.withColumns(both).drop(at, *[f"_carried_{v}" for v in values])
