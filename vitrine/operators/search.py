@@ -1,7 +1,7 @@
 """Search: case-insensitive, NULL-aware filters with sorting, paging and totals.
 
 Predicates combine with AND and an absent parameter adds none. A page is a
-top-k of the ordered matches; its total comes from a scalar subquery over
+top-k of the ordered matches, or of the range that holds it; its total comes from a scalar subquery over
 the same matches (a partial count, no join), so a search never moves the
 matches to one task.
 """
@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.domains import REVIEW_DETAILED
 from vitrine.functions.text import contains_text, recase
+from vitrine.operators.deep_pages import around_page
 
 DEFAULT_PAGE_SIZE = 10
+#: Rows up to which a page is simply cut from the first rows of the order.
+REACH = 10_000
 
 
 def _all(preds: list[Column]) -> Column:
@@ -56,19 +59,27 @@ def paginate(
     columns: list[str],
     page: int = 1,
     size: int = DEFAULT_PAGE_SIZE,
-    order: list[Column] | None = None,
+    sort: str | None = None,
+    descending: bool = False,
     with_rank: bool = False,
+    reach: int = REACH,
 ) -> DataFrame:
-    """Rows ranked (page-1)*size+1 to page*size of ``order`` (default: ascending id).
+    """Rows ranked (page-1)*size+1 to page*size by the column ``sort``, then by ascending id.
+
+    NULLs are the lowest values. Pages that end beyond ``reach`` rows are first
+    narrowed to the range that holds them, by counting.
 
     Each row carries ``total`` (all matches) and ``page_label``
     '{page} of {ceil(total/size)}'; with ``with_rank`` also its 1-based
     ``rank``. A page past the end is empty.
     """
     check_page(page, size)
-    order = order or [F.col("id").asc()]
+    order = [F.col("id").asc()]
+    if sort is not None:
+        order.insert(0, F.col(sort).desc_nulls_last() if descending else F.col(sort).asc_nulls_first())
     offset = (page - 1) * size
-    top = matches.orderBy(*order).offset(offset).limit(size)
+    near, skipped = around_page(matches, sort, descending, offset, size, reach)
+    top = near.orderBy(*order).offset(skipped).limit(size)
     total = matches.select(F.count(F.lit(1))).scalar()
     out = top.select(*columns).withColumn("total", total)
     if with_rank:
@@ -181,15 +192,11 @@ def search_games(
         preds.append(F.col("review_detailed").isin(detailed_floor(review_detailed)))
     if order_type not in ("ascending", "descending"):
         raise ValueError("order_type must be 'ascending' or 'descending'")
-    order = []
-    if order_by is not None:
-        if order_by not in GAME_ORDER_COLUMNS:
-            raise ValueError(f"order_by must be one of {GAME_ORDER_COLUMNS}")
-        c = F.col(order_by)
-        order.append(c.desc_nulls_last() if order_type == "descending" else c.asc_nulls_first())
-    order.append(F.col("id").asc())
+    if order_by is not None and order_by not in GAME_ORDER_COLUMNS:
+        raise ValueError(f"order_by must be one of {GAME_ORDER_COLUMNS}")
     return paginate(
-        games.where(_all(preds)), ["id", "title", "premiere", "reviews_number"], page, order=order, with_rank=True
+        games.where(_all(preds)), ["id", "title", "premiere", "reviews_number"], page,
+        sort=order_by, descending=order_type == "descending", with_rank=True,
     )
 
 
