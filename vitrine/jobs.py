@@ -28,6 +28,7 @@ from vitrine.operators.lookups import normalize_countries, normalize_languages
 from vitrine.operators.recommend import fit_rates, held_out_error, known_rates, recommend
 from vitrine.operators.relink import relink, survivors
 from vitrine.operators.similar_names import name_of, similar_names
+from vitrine.operators.similar_texts import similar_texts
 from vitrine.operators.tags import canonical_payload_tags, check_tags
 from vitrine.operators.validation import (
     PAYLOAD_OF,
@@ -255,6 +256,17 @@ def probable_duplicates(spark: SparkSession, base_dir: str, catalogue_dir: str |
     return write_and_read(spark, found.select("category", "id_a", "id_b", "similarity"), os.path.join(run_dir, "pairs"))
 
 
+def similar_records(spark: SparkSession, base_dir: str, catalogue_dir: str | None = None) -> DataFrame:
+    """For each movie and book, the ten others described most alike, so that unrated records can be suggested too."""
+    run_dir = new_run_dir(spark, "similar_records")
+    texts = [
+        catalogue(spark, base_dir, t, catalogue_dir).select(F.lit(TABLE_LABEL[t]).alias("category"), "id", F.col(text).alias("text"))
+        for t, text in (("movies", "overview"), ("books", "description"))
+    ]
+    found = similar_texts(texts[0].unionByName(texts[1]), os.path.join(run_dir, "steps"))
+    return write_and_read(spark, found, os.path.join(run_dir, "similar"))
+
+
 def implied_tags(
     spark: SparkSession, base_dir: str, least: int = 3, least_share: float = 0.01, catalogue_dir: str | None = None
 ) -> DataFrame:
