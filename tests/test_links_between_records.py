@@ -5,7 +5,7 @@ from itertools import combinations
 from vitrine import jobs
 from vitrine.operators.implied_tags import implied_tags
 from vitrine.operators.relink import relink, survivors
-from vitrine.operators.similar_names import similar_names
+from vitrine.operators.similar_names import part_keys, similar_names
 
 
 def test_probable_duplicates_equal_comparing_all_pairs(spark, sf001):
@@ -67,3 +67,13 @@ def test_every_assessment_keeps_its_place_or_moves(spark, sf001):
     got = jobs.relink_orphan_assessments(spark, sf001)
     assert got.count() == jobs.read_table(spark, sf001, "assessments").count()
     assert got.where("outcome IN ('kept', 'moved')").groupBy("category", "id_number", "created_by").count().where("count > 1").isEmpty()
+
+
+def test_common_words_bring_few_names_together(spark):
+    words = ["alder", "birch", "cedar", "maple", "rowan", "hazel", "aspen", "larch", "olive", "beech"]
+    # Names made up for the test: all share words with hundreds of others, but no two are similar.
+    names = [(n, "x", " ".join(words[int(d)] for d in f"{n * 7919 % 10**6:06d}")) for n in range(2000)]
+    keys = part_keys(spark.createDataFrame(names, "number long, block string, name string"), 80)
+    wholes = keys.where("whole").selectExpr("key", "number AS other")
+    met = keys.join(wholes, "key").where("number <> other").select("number", "other").distinct()
+    assert met.count() < 2000 * 1999 / 20
