@@ -54,3 +54,13 @@ def test_copies_common_words_and_missing_texts(spark, tmp_path):
     check(got, all_pairs(texts))
     assert {(r.category, r.id) for r in got} == {("Movies", n) for n in range(150)} | {("Books", 1)}
     assert similar_texts(rows.limit(0), str(tmp_path / "none")).isEmpty()
+
+
+def test_a_chunk_gets_each_record_once(spark, tmp_path):
+    # Made-up texts: every record meets hundreds of others.
+    rows = [("Movies", n, " ".join(f"w{n * k % 97}" for k in range(1, 20))) for n in range(600)]
+    texts = {(c, n): t for c, n, t in rows}
+    found = similar_texts(spark.createDataFrame(rows, "category string, id long, text string"), str(tmp_path / "steps"))
+    check(found.collect(), all_pairs(texts))
+    # The steps hold one row for each record, none for each pair.
+    assert spark.read.parquet(str(tmp_path / "steps" / "likeliest")).count() <= len(rows)
