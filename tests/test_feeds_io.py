@@ -111,6 +111,17 @@ def test_streamed_assessment_changes_equal_replay(spark, sf001):
     assert streamed == batch
 
 
+def test_a_micro_batch_adds_one_file_to_each_bucket_of_the_request_log(spark, sf001, tmp_path):
+    from vitrine.jobs import _assessment_context
+    from vitrine.streaming.assessment_stream import apply_micro_batch
+
+    ctx = _assessment_context(spark, sf001, str(tmp_path / "start"))
+    log = read_table(spark, sf001, "assessment_changes").where("seq < 500").repartition(4)
+    apply_micro_batch(spark, log, str(tmp_path / "state"), ctx)
+    buckets = list((tmp_path / "state" / "log").glob("_bucket=*"))
+    assert len(buckets) > 100 and all(len(list(b.glob("*.parquet"))) == 1 for b in buckets)
+
+
 def test_json_listing_round_trip(spark, sf001):
     import datetime as dt
     import json
